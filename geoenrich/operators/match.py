@@ -50,6 +50,6 @@ def fanout(matched: DataFrame, index: HotelIndex, hotel_columns=("hotel_key", "i
     # Salted shuffle join: each probe row picks one of ``salt`` copies of its bucket, so a
     # hot bucket is spread over ``salt`` tasks instead of one.
     probe = probe.withColumn("_probe_salt", F.pmod(F.xxhash64("kpartition", "koffset"), F.lit(salt)))
-    side = side.withColumn("_copy_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).cast("long"))
+    side = side.withColumn("_copy_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
     cond = (F.col("matched_prefix") == F.col("_prefix")) & (F.col("_probe_salt") == F.col("_copy_salt"))
     return probe.join(side, cond, "inner").drop("_prefix", "_probe_salt", "_copy_salt")
