@@ -113,3 +113,17 @@ def coordinates_valid(lat: Column, lng: Column) -> Column:
         & lat.between(-90.0, 90.0)
         & lng.between(-180.0, 180.0)
     )
+
+
+def geohash_sql(lat: str, lng: str) -> str:
+    """SQL text (DuckDB dialect) of the 5-character geohash of ``lat``, ``lng``: the same
+    divide-then-offset cell indexes, bits interleaved by shifts, one character per five
+    bits.  Used by reference queries that check the Spark plans."""
+    x = f"least(CAST(floor(({lng}) / (360.0 / 8192)) AS BIGINT) + 4096, 8191)"
+    y = f"least(CAST(floor(({lat}) / (180.0 / 4096)) AS BIGINT) + 2048, 4095)"
+    # Bitwise operators share one precedence level in SQL, so each term is bracketed.
+    terms = [f"(((({x}) >> {k}) & 1) << {2 * k})" for k in range(CELL_X_BITS)]
+    terms += [f"(((({y}) >> {k}) & 1) << {2 * k + 1})" for k in range(CELL_Y_BITS)]
+    code = "(" + " | ".join(terms) + ")"
+    chars = [f"substr('{GEOHASH_ALPHABET}', CAST((({code}) >> {5 * (4 - i)}) & 31 AS INTEGER) + 1, 1)" for i in range(5)]
+    return " || ".join(chars)

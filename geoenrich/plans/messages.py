@@ -8,6 +8,40 @@ from pyspark.sql import functions as F
 from geoenrich.plans.common import weather_feed
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the topic-hygiene queries.
+MESSAGE_DELIVERIES_SQL = """
+SELECT kpartition, koffset, kts, msg_key, payload, count(*) AS deliveries
+FROM weather_feed
+GROUP BY ALL
+"""
+
+RESENT_MESSAGES_SQL = """
+WITH m AS (
+    SELECT DISTINCT kpartition, koffset, msg_key, payload FROM weather_feed
+    WHERE payload IS NOT NULL AND payload <> ''
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY msg_key, payload ORDER BY kpartition, koffset) AS rn,
+           count(*) OVER (PARTITION BY msg_key, payload) AS copies,
+           max(koffset) OVER (PARTITION BY msg_key, payload) AS last_offset
+    FROM m
+)
+SELECT msg_key, payload, copies, kpartition AS first_partition, koffset AS first_offset, last_offset
+FROM ranked WHERE rn = 1 AND copies >= 2
+"""
+
+LATE_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT kpartition, koffset, kts FROM weather_feed),
+w AS (
+    SELECT kpartition, koffset, kts,
+           max(kts) OVER (PARTITION BY kpartition ORDER BY koffset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+    FROM m
+)
+SELECT kpartition, count(*) AS messages, count(*) FILTER (WHERE prev > kts) AS late,
+       coalesce(max(CASE WHEN prev > kts THEN (epoch_us(prev) - epoch_us(kts)) / 1e6 END), 0.0) AS max_lateness_s
+FROM w GROUP BY kpartition
+"""
+
+
 def weather_message_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per topic message ``(kpartition, koffset)`` with its delivery count.
 

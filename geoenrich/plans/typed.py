@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich import session
-from geoenrich.functions.geohash import coordinates_valid, geohash
+from geoenrich.functions.geohash import coordinates_valid, geohash, geohash_sql
 from geoenrich.operators.match import fanout, longest_prefix
 from geoenrich.plans.common import hotel_feed, hotel_index, prepare
 from geoenrich.sources import sinks, topics
@@ -21,8 +21,39 @@ MISSING_COORDINATE = "missing_coordinate"
 OUT_OF_RANGE = "out_of_range"
 
 
-def typed_reason(lat=F.col("lat"), lng=F.col("lng")):
+# Reference SQL (DuckDB, tables as views under their names) for the typed-table queries.
+_TYPED_VALID = "lat IS NOT NULL AND lng IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lng) AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180"
+
+TYPED_REJECTED_ROWS_SQL = f"""
+SELECT lng, lat, avg_tmpr_f, avg_tmpr_c, wthr_date, year, month, day,
+       CASE WHEN lat IS NULL OR lng IS NULL THEN 'missing_coordinate' ELSE 'out_of_range' END AS reason
+FROM weather_daily
+WHERE NOT coalesce({_TYPED_VALID}, false)
+"""
+
+TYPED_ROWS_WITH_GEOHASH_SQL = f"""
+SELECT lng, lat, avg_tmpr_f, avg_tmpr_c, wthr_date, year, month, day, {geohash_sql("lat", "lng")} AS geohash
+FROM weather_daily
+WHERE {_TYPED_VALID}
+"""
+
+TYPED_CELL_DAY_TEMPERATURES_SQL = f"""
+SELECT geohash, wthr_date, count(*) AS readings, avg(avg_tmpr_f) AS avg_tmpr_f, avg(avg_tmpr_c) AS avg_tmpr_c,
+       min(avg_tmpr_c) AS min_tmpr_c, max(avg_tmpr_c) AS max_tmpr_c
+FROM ({TYPED_ROWS_WITH_GEOHASH_SQL}) AS g
+GROUP BY geohash, wthr_date
+"""
+
+TYPED_ROW_COPIES_SQL = """
+SELECT lng, lat, avg_tmpr_f, avg_tmpr_c, wthr_date, year, month, day, count(*) AS copies
+FROM weather_daily
+GROUP BY ALL
+"""
+
+
+def typed_reason():
     """Why a typed row cannot be geohashed; null when it can."""
+    lat, lng = F.col("lat"), F.col("lng")
     return F.when(lat.isNull() | lng.isNull(), F.lit(MISSING_COORDINATE)).when(
         ~coordinates_valid(lat, lng), F.lit(OUT_OF_RANGE)
     )
