@@ -50,9 +50,21 @@ HOTEL_TOPIC = "hotel_listings"
 FORECAST_TOPIC = "hotels_forecast"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df``, dealt round-robin over twice the session's parallelism when its input
+    splits are fewer than the cores (a small table stored as one large row group is read
+    by one task).  Inputs with enough splits are left as they are, so large tables are
+    not shuffled before their first real use."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(2 * cores)
+
+
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """A landed topic table as a bounded batch DataFrame."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(path))
 
 
 def read_weather_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,7 +76,7 @@ def read_hotel_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def read_weather_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.schema(WEATHER_DAILY_SCHEMA).parquet(table_path(sf_dir, "weather_daily"))
+    return spread(spark.read.schema(WEATHER_DAILY_SCHEMA).parquet(table_path(sf_dir, "weather_daily")))
 
 
 def read_group_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
