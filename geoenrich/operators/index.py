@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoenrich.session import checkpoint_root
+
 DEFAULT_PRECISIONS = (5, 4, 3)
 
 
@@ -67,12 +69,14 @@ class HotelIndex:
     """
 
     def __init__(self, hotels: DataFrame, precisions=DEFAULT_PRECISIONS, pin: bool = True, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+        checkpoint_root(hotels.sparkSession)
         self.precisions = tuple(sorted(precisions, reverse=True))
         self.hotels = hotels.checkpoint(eager=True) if pin else hotels
         self.entries = prefix_expand(self.hotels, self.precisions)
-        self.buckets = prefix_buckets(self.entries)
+        # The bucket table is probed once per precision: materialise it once.
+        self.buckets = prefix_buckets(self.entries).checkpoint(eager=True)
         size = measure(self.hotels, F.octet_length("hotel_json") + F.lit(64), max_broadcast_bytes)
         # Each hotel appears under at most len(precisions) keys.
-        self.entries_dim = Dimension(self.entries, size.rows * len(self.precisions), size.bytes * len(self.precisions), size.bytes * len(self.precisions) <= max_broadcast_bytes)
-        key_bytes = size.rows * len(self.precisions) * 64
-        self.keys_dim = Dimension(self.buckets.select("prefix", "hotel_count"), size.rows * len(self.precisions), key_bytes, key_bytes <= max_broadcast_bytes)
+        entry_bytes = size.bytes * len(self.precisions)
+        self.entries_dim = Dimension(self.entries, size.rows * len(self.precisions), entry_bytes, entry_bytes <= max_broadcast_bytes)
+        self.keys_dim = measure(self.buckets.select("prefix", "hotel_count"), F.octet_length("prefix") + F.lit(24), max_broadcast_bytes)

@@ -7,6 +7,7 @@ the streaming read, and ``kafka_options`` gives the equivalent live-broker setti
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -55,11 +56,13 @@ def spread(df: DataFrame) -> DataFrame:
     splits are fewer than the cores (a small table stored as one large row group is read
     by one task).  Inputs with enough splits are left as they are, so large tables are
     not shuffled before their first real use."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        # A remote (Connect) session plans splits on the server; leave them as they are.
         return df
-    return df.repartition(2 * cores)
+    return df if splits >= cores else df.repartition(2 * cores)
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
