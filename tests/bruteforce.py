@@ -178,3 +178,29 @@ def haversine_km(lat1, lng1, lat2, lng2, radius=6371.0088):
     dp, dl = p2 - p1, math.radians(lng2 - lng1)
     a = math.sin(dp / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
     return 2 * radius * math.asin(min(1.0, math.sqrt(a)))
+
+
+def hotel_first_seen(hotel_rows):
+    """``{canonical json: smallest kts of its valid rows}``."""
+    out = {}
+    for row in hotel_rows:
+        doc = decode(row["payload"])
+        if hotel_reason(doc) is None:
+            key = canonical(normalise_hotel(doc))
+            out[key] = min(out.get(key, row["kts"]), row["kts"])
+    return out
+
+
+def cell_xy(g):
+    """Integer cell indexes ``(x, y)`` of a 5-character geohash."""
+    bits = []
+    for ch in g:
+        n = ALPHABET.index(ch)
+        bits.extend((n >> (4 - i)) & 1 for i in range(5))
+    x = y = 0
+    for i, b in enumerate(bits):
+        if i % 2 == 0:
+            x = x * 2 + b
+        else:
+            y = y * 2 + b
+    return x, y
