@@ -118,7 +118,7 @@ def coordinates_valid(lat: Column, lng: Column) -> Column:
 def geohash_sql(lat: str, lng: str) -> str:
     """SQL text (DuckDB dialect) of the 5-character geohash of ``lat``, ``lng``: the same
     divide-then-offset cell indexes, bits interleaved by shifts, one character per five
-    bits.  Used by reference queries that check the Spark plans."""
+    bits.  Used by SQL statements that check the Spark plans."""
     x = f"least(CAST(floor(({lng}) / (360.0 / 8192)) AS BIGINT) + 4096, 8191)"
     y = f"least(CAST(floor(({lat}) / (180.0 / 4096)) AS BIGINT) + 2048, 4095)"
     # Bitwise operators share one precedence level in SQL, so each term is bracketed.

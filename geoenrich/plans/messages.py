@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geoenrich.plans.common import weather_feed
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the topic-hygiene queries.
+# What the topic-hygiene queries return, stated in SQL (DuckDB, tables as views under their names).
 MESSAGE_DELIVERIES_SQL = """
 SELECT kpartition, koffset, kts, msg_key, payload, count(*) AS deliveries
 FROM weather_feed

@@ -21,7 +21,7 @@ MISSING_COORDINATE = "missing_coordinate"
 OUT_OF_RANGE = "out_of_range"
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the typed-table queries.
+# What the typed-table queries return, stated in SQL (DuckDB, tables as views under their names).
 _TYPED_VALID = "lat IS NOT NULL AND lng IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lng) AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180"
 
 TYPED_REJECTED_ROWS_SQL = f"""

@@ -33,7 +33,7 @@ def test_known_vectors(spark):
     assert got == [g for _, _, g in VECTORS]
 
 
-def test_bisection_reference_agrees_with_vectors():
+def test_bisection_agrees_with_vectors():
     for lat, lng, g in VECTORS:
         assert B.geohash(lat, lng) == g
 
