@@ -8,6 +8,9 @@ from geoenrich.sources.topics import TOPIC_SCHEMA
 BASE_TS = dt.datetime(2017, 9, 20, tzinfo=dt.timezone.utc)
 
 
+# Every record built here is made up for the tests.
+
+
 def feed(spark, payloads, keys=None, partition=0, start=100):
     """A topic table of ``payloads`` at consecutive offsets of one partition."""
     keys = keys or [f"k{i}" for i in range(len(payloads))]

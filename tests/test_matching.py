@@ -14,6 +14,9 @@ from geoenrich.operators.match import fanout, longest_prefix
 from .helpers import feed, hotel_payload, weather_payload
 
 
+# Hotels, readings and records here are made up for the tests.
+
+
 def build_index(spark, payloads, precisions=(5, 4, 3), max_broadcast_bytes=None):
     hotels = H.distinct_hotels(feed(spark, payloads))
     kwargs = {} if max_broadcast_bytes is None else {"max_broadcast_bytes": max_broadcast_bytes}

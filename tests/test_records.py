@@ -13,6 +13,9 @@ from geoenrich.operators import weather as W
 from .helpers import feed, hotel_payload, weather_payload
 
 
+# The payloads below are made up for the tests, many of them deliberately corrupted.
+
+
 def decoded(spark, payloads):
     return W.with_reason(feed(spark, payloads)).orderBy("koffset").collect()
 
