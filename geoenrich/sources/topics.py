@@ -89,13 +89,19 @@ def read_group_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def read_topic_stream(spark: SparkSession, sf_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed topic table as a stream, from the earliest data on first start.
 
-    The table's folder is watched for files named ``<table>.parquet`` (or parts inside a
-    folder of that name); progress is kept by the writing query's checkpoint.
+    A table stored as one file ``<table>.parquet`` is watched through a file-name filter
+    on its folder; a table stored as a folder of that name is watched itself, so new
+    part files are new messages.  Progress is kept by the writing query's checkpoint.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
+    path = table_path(sf_dir, table)
+    files = spark.read.schema(TOPIC_SCHEMA).parquet(path).inputFiles()
+    single_file = bool(files) and all(f.rstrip("/").endswith(f"/{table}.parquet") for f in files)
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(sf_dir)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(sf_dir)
+    return reader.parquet(path)
 
 
 def read_topic_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
