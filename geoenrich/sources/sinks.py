@@ -1,16 +1,30 @@
-"""Sinks: quarantine tables, pinned snapshots, keyed record folders and merged tables.
+"""Sinks: quarantine tables, pinned snapshots, batch folders and versioned tables.
 
-Every writer takes its target folder as an argument.  Writes that may be repeated after
-a failure are idempotent: keyed records go to a partition named by the batch that wrote
-them and replace it on a rerun (dynamic partition overwrite), and merged tables are
-rebuilt from a reliable checkpoint of the merged rows before the touched partitions are
-replaced.
+Every writer takes its target folder as an argument and only ever adds files to it;
+nothing here deletes or overwrites what is already there.
+
+- A batch folder holds one sub-folder per batch id.  Each write attempt goes to its own
+  ``attempt=<id>`` folder and is then named in a commit marker under ``_commits``; a batch
+  that already has a marker is not written again, and readers see committed attempts
+  only.  A retry after a failure therefore neither duplicates nor removes records; the
+  files of a failed attempt stay unreferenced.
+- A versioned table keeps ``version=<n>`` folders (per partition when partitioned); a
+  merge writes the next version of the partitions it touches and readers take each
+  partition's latest version.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMITS = "_commits"
+VERSION = "version"
+COMMIT_SCHEMA = "batch string, attempt string"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -28,43 +42,134 @@ def pin(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_keyed(records: DataFrame, path: str, batch_id: str) -> None:
-    """Append ``key, value`` records as batch ``batch_id`` of an append-only folder.
+def _commits(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/{COMMITS}")
+    except AnalysisException:
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+
+
+def committed_attempt(spark: SparkSession, path: str, batch_id) -> str | None:
+    row = _commits(spark, path).where(F.col("batch") == str(batch_id)).select("attempt").first()
+    return row["attempt"] if row else None
+
+
+def write_batch_once(df: DataFrame, path: str, batch_id) -> str:
+    """Write ``df`` as batch ``batch_id`` of the batch folder at ``path``, unless that
+    batch is already committed; returns the folder holding the batch's rows."""
+    spark = df.sparkSession
+    done = committed_attempt(spark, path, batch_id)
+    if done is None:
+        done = uuid.uuid4().hex
+        df.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={done}")
+        marker = spark.createDataFrame([(str(batch_id), done)], COMMIT_SCHEMA).coalesce(1)
+        marker.write.mode("errorifexists").parquet(f"{path}/{COMMITS}/batch={batch_id}")
+    return f"{path}/batch={batch_id}/attempt={done}"
 
-    Writing the same batch again (after a failure, say) replaces that batch's files, so
-    each record is stored once; other batches are never touched.
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The rows of every committed batch, with its ``batch`` id (as text).
+
+    Without ``schema`` the data schema is taken from one committed attempt.
     """
-    (
-        records.select(F.col("key").cast("string"), F.col("value").cast("string"))
-        .withColumn("batch", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(path)
-    )
+    commits = _commits(spark, path)
+    if schema is None:
+        first = commits.first()
+        if first is None:
+            raise ValueError(f"no committed batch under {path}")
+        schema = spark.read.parquet(f"{path}/batch={first['batch']}/attempt={first['attempt']}").schema
+    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType()), T.StructField("attempt", T.StringType())])
+    rows = spark.read.schema(full).option("basePath", path).parquet(path)
+    # One marker per batch: a small table, joined by broadcast.
+    return rows.join(F.broadcast(commits), ["batch", "attempt"], "left_semi").drop("attempt")
+
+
+def write_keyed(records: DataFrame, path: str, batch_id: str) -> None:
+    """Append ``key, value`` records as batch ``batch_id`` of an append-only folder;
+    writing the same batch again leaves each record once."""
+    write_batch_once(records.select(F.col("key").cast("string"), F.col("value").cast("string")), path, batch_id)
+
+
+KEYED_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("key", "value")
+    return read_batches(spark, path, KEYED_SCHEMA).select("key", "value")
+
+
+def _with_version(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(VERSION, T.LongType())])
+
+
+def create_versioned(df: DataFrame, path: str, partition_col: str) -> None:
+    """Write ``df`` as version 0 of every partition of a new versioned table."""
+    df.withColumn(VERSION, F.lit(0).cast("long")).write.mode("errorifexists").partitionBy(partition_col, VERSION).parquet(path)
+
+
+def read_versioned(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> DataFrame:
+    """The latest version of every partition of the versioned table at ``path``."""
+    rows = spark.read.schema(_with_version(schema)).parquet(path)
+    latest = rows.groupBy(partition_col).agg(F.max(VERSION).alias(VERSION))
+    # One row per partition of the table: a small table, joined by broadcast.
+    return rows.join(F.broadcast(latest), [partition_col, VERSION], "left_semi").drop(VERSION)
 
 
 def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, key: list[str], partition_col: str) -> None:
-    """Upsert ``updates`` into the Parquet table at ``path`` (partitioned by
-    ``partition_col``): every key present in ``updates`` keeps only its rows from
-    ``updates``; keys absent from it keep their stored rows.
+    """Upsert ``updates`` into the versioned table at ``path``: every key present in
+    ``updates`` keeps only its rows from ``updates``; keys absent from it keep their
+    stored rows.
 
-    Only the partitions that ``updates`` touches are rewritten.  The merged rows are
-    checkpointed to the session's reliable checkpoint folder first, so the rewrite does
-    not read files it is replacing and survives the loss of executors.
+    Only the partitions that ``updates`` touches get a new version.  The merged rows are
+    checkpointed to the session's reliable checkpoint folder first, so the write does
+    not depend on files being listed while it adds new ones, and survives the loss of
+    executors.
     """
+    schema = updates.schema
     touched = updates.select(partition_col).distinct()
-    current = spark.read.schema(updates.schema).parquet(path).join(touched, partition_col, "left_semi")
-    keys = updates.select(*key).distinct()
-    kept = current.join(keys, key, "left_anti")
-    merged = kept.unionByName(updates).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
+    stored = spark.read.schema(_with_version(schema)).parquet(path)
+    versions = stored.groupBy(partition_col).agg((F.max(VERSION) + 1).alias(VERSION))
+    current = read_versioned(spark, path, schema, partition_col).join(touched, partition_col, "left_semi")
+    kept = current.join(updates.select(*key).distinct(), key, "left_anti")
+    merged = kept.unionByName(updates)
+    next_versions = touched.join(versions, partition_col, "left").select(
+        partition_col, F.coalesce(F.col(VERSION), F.lit(0).cast("long")).alias(VERSION)
     )
+    out = merged.join(F.broadcast(next_versions), partition_col).checkpoint(eager=True)
+    out.write.mode("append").partitionBy(partition_col, VERSION).parquet(path)
+
+
+VERSIONS = "_versions"
+VERSION_SCHEMA = f"{VERSION} long, attempt string"
+
+
+def _latest_version(spark: SparkSession, path: str):
+    """``(version, attempt)`` of the latest committed version, or None."""
+    try:
+        markers = spark.read.schema(VERSION_SCHEMA).parquet(f"{path}/{VERSIONS}")
+    except AnalysisException:
+        return None
+    row = markers.orderBy(F.desc(VERSION)).first()
+    return (row[VERSION], row["attempt"]) if row else None
+
+
+def append_version(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Write ``df`` as the next version of the unpartitioned versioned table at ``path``.
+
+    Each attempt writes its own folder; the version counts once a marker under
+    ``_versions`` names it (written after the data), so an interrupted write is never
+    read, a retry does not collide with it, and an empty version is still a version.
+    """
+    top = _latest_version(spark, path)
+    version = 0 if top is None else top[0] + 1
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{path}/{VERSION}={version}/attempt={attempt}")
+    marker = spark.createDataFrame([(version, attempt)], VERSION_SCHEMA).coalesce(1)
+    marker.write.mode("append").parquet(f"{path}/{VERSIONS}")
+
+
+def read_latest_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The latest committed version of an unpartitioned versioned table."""
+    top = _latest_version(spark, path)
+    if top is None:
+        raise ValueError(f"no version written under {path}")
+    return spark.read.schema(schema).parquet(f"{path}/{VERSION}={top[0]}/attempt={top[1]}")
