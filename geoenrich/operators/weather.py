@@ -64,11 +64,13 @@ def rejected(feed: DataFrame) -> DataFrame:
 
 def readings(feed: DataFrame) -> DataFrame:
     """Valid weather rows tagged with the 5-character geohash of their coordinates."""
-    return (
-        with_reason(feed)
-        .where(F.col("reason").isNull())
-        .withColumn("geohash", geohash(F.col("lat"), F.col("lng"), 5))
-    )
+    return readings_of(with_reason(feed))
+
+
+def readings_of(reasoned: DataFrame) -> DataFrame:
+    """The valid rows of an already decoded and checked table (``with_reason``), tagged
+    with their geohash."""
+    return reasoned.where(F.col("reason").isNull()).withColumn("geohash", geohash(F.col("lat"), F.col("lng"), 5))
 
 
 def weather_json(doc: Column, cell: Column) -> Column:

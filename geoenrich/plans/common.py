@@ -47,15 +47,22 @@ def decoded_messages(feed: DataFrame, extra: list[str]) -> DataFrame:
     return W.distinct_messages(W.readings(feed), ["msg_key", "geohash", *extra])
 
 
-def envelope_messages(feed: DataFrame) -> DataFrame:
-    """Distinct valid messages with the JSON of their reading (geohash replaced)."""
-    rows = W.readings(feed).withColumns(
+ENVELOPE_COLUMNS = ["kts", "msg_key", "geohash", "weather_json", "weather_fields", "wthr_date"]
+
+
+def with_envelope(readings: DataFrame) -> DataFrame:
+    """Valid readings plus the JSON of the reading (geohash replaced) and its field count."""
+    return readings.withColumns(
         {
             "weather_json": W.weather_json(F.col("doc"), F.col("geohash")),
             "weather_fields": (F.size(F.map_filter("doc", lambda k, v: k != F.lit("geohash"))) + 1).cast("int"),
         }
     )
-    return W.distinct_messages(rows, ["kts", "msg_key", "geohash", "weather_json", "weather_fields", "wthr_date"])
+
+
+def envelope_messages(feed: DataFrame) -> DataFrame:
+    """Distinct valid messages with the JSON of their reading (geohash replaced)."""
+    return W.distinct_messages(with_envelope(W.readings(feed)), ENVELOPE_COLUMNS)
 
 
 def forecast_value(weather_json, hotel_json, precision):
