@@ -219,3 +219,28 @@ def test_latest_hotel_per_id(spark, world):
             latest[rec["id"]] = (order, rec)
     got = {r.id: (r.name, r.geohash, r.versions) for r in hotels.hotel_latest_upsert(spark, folder).collect()}
     assert got == {i: (rec["name"], rec["geohash"], len(versions[i])) for i, (_, rec) in latest.items()}
+
+
+def test_snapshot_diff_and_restart_delta(spark, world):
+    import datetime as dt
+
+    folder, _, hotel_rows, distinct, matches = world
+    cutoff = dt.datetime(2017, 10, 1, tzinfo=dt.timezone.utc)
+    early = B.distinct_hotels([r for r in hotel_rows if r["kts"] < cutoff])
+    first = B.hotel_first_seen(hotel_rows)
+    want = Counter((rec["id"], rec["geohash"], first[k]) for k, (rec, _) in distinct.items() if k not in early)
+    got = Counter((r.id, r.geohash, r.first_kts) for r in hotels.hotel_snapshot_diff(spark, folder).collect())
+    utc = dt.timezone.utc
+
+    def norm(c):
+        return Counter((a, b, (t if t.tzinfo else t.replace(tzinfo=utc)).astimezone(utc)) for (a, b, t) in c.elements())
+
+    assert norm(got) == norm(want)
+    early_recs = [rec for rec, _ in early.values()]
+    want = {}
+    for k, (_, _, cell, p, bucket) in matches.items():
+        p0, b0 = B.longest_prefix(cell, early_recs)
+        if (p0, len(b0)) != (p, len(bucket)):
+            want[k] = (p0, len(b0), p, len(bucket))
+    got = {(r.kpartition, r.koffset): (r.precision_before, r.bucket_before, r.precision_after, r.bucket_after) for r in matching.forecast_delta_after_restart(spark, folder).collect()}
+    assert got == want
