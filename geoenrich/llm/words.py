@@ -85,7 +85,8 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets of a string column; null counts as an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
+    if not pa.types.is_large_binary(column.type):
+        column = column.cast(pa.large_string()).fill_null("")
     _, offsets, data = column.buffers()
     at = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     if data is None or not len(column):
@@ -167,3 +168,20 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Iterator
         stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1)
         yield batch.slice(at, stop - at)
         at = stop
+
+
+def hash_texts(column: pa.Array) -> np.ndarray:
+    """One hash per text of a column, over all its bytes."""
+    data, offsets = text_buffers(column)
+    return _hash_spans(data, offsets[:-1], offsets[1:], _VALUES)
+
+
+def distinct_words(texts: pa.Array, kind: WordClass) -> tuple[np.ndarray, np.ndarray, pa.LargeBinaryArray]:
+    """Which distinct word each word is, how many words each text has, and the distinct words' bytes."""
+    words = words_of(texts, kind)
+    _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+    starts, sizes = words.starts[first], (words.ends - words.starts)[first]
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    letters = words.data[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+    held = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
+    return which, np.diff(words.first), held
