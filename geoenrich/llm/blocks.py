@@ -9,11 +9,10 @@ only costs the tasks it ran.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.session import run_dir
@@ -63,9 +62,9 @@ def runs(sorted_values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(sorted_values[1:] != sorted_values[:-1]) + 1, [len(sorted_values)]])
 
 
-def as_batches(table: pa.Table, size: int = 1 << 16) -> Iterator[pa.RecordBatch]:
-    yield from table.to_batches(max_chunksize=size)
+def small_or_shuffled(side: DataFrame, row_bytes: int, limit: int = 64 << 20) -> DataFrame:
+    """Mark a join side for broadcast if its counted rows stay under ``limit`` bytes.
 
-
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    Beyond that the join shuffles both sides, with the same result.
+    """
+    return F.broadcast(side) if side.count() * row_bytes <= limit else side

@@ -51,7 +51,11 @@ class WordClass:
     """Which bytes belong to words, and what each byte counts as."""
 
     inside: np.ndarray
-    values: np.ndarray
+    bytes: np.ndarray
+
+    @property
+    def values(self) -> np.ndarray:
+        return _VALUES[self.bytes]
 
 
 def _outside(*ranges: tuple[int, int]) -> np.ndarray:
@@ -61,10 +65,10 @@ def _outside(*ranges: tuple[int, int]) -> np.ndarray:
     return inside
 
 
-SPACED = WordClass(_outside((0x20, 0x20), (0x09, 0x0D)), _VALUES)
-SPACED_FOLDED = WordClass(SPACED.inside, _VALUES[_fold()])
+SPACED = WordClass(_outside((0x20, 0x20), (0x09, 0x0D)), np.arange(256, dtype=np.uint8))
+SPACED_FOLDED = WordClass(SPACED.inside, _fold())
 # Upper-case letters are folded before words are taken, so they count as letters.
-ALNUM_FOLDED = WordClass(_outside((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F)), _VALUES[_fold()])
+ALNUM_FOLDED = WordClass(_outside((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F)), _fold())
 
 
 @dataclass
@@ -182,6 +186,6 @@ def distinct_words(texts: pa.Array, kind: WordClass) -> tuple[np.ndarray, np.nda
     _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
     starts, sizes = words.starts[first], (words.ends - words.starts)[first]
     ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-    letters = words.data[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+    letters = kind.bytes[words.data[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]]
     held = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
     return which, np.diff(words.first), held
