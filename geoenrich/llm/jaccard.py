@@ -26,6 +26,7 @@ from geoenrich.llm.blocks import (
     by_bucket,
     joined,
     runs,
+    small_or_shuffled,
     split_hash,
     stored,
 )
@@ -276,8 +277,22 @@ def _hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             hashes, first = shingle_sets(part.column("text"))
-            held = pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
-            yield pa.record_batch({"node": set_ids(hashes, first), "shingles": held})
+            spans = list(zip(first[:-1], first[1:]))
+            part_of = [(x[x & np.uint64(1) == 0] >> np.uint64(32)).astype(np.uint32).tobytes() for x in (hashes[a:b] for a, b in spans)]
+            held = pa.array([hashes[a:b].tobytes() for a, b in spans], pa.binary())
+            yield pa.record_batch({"node": set_ids(hashes, first), "size": np.diff(first), "half": pa.array(part_of, pa.binary()), "shingles": held})
+
+
+def _screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop pairs that differ, in half of the feature domain, by more than linked sets do in all of it."""
+    for batch in batches:
+        total = batch.column("x_size").to_numpy() + batch.column("y_size").to_numpy()
+        most = total * (DENOMINATOR - NUMERATOR) // (DENOMINATOR + NUMERATOR)
+        keep = np.zeros(len(batch), bool)
+        for i, (x, y) in enumerate(zip(batch.column("x"), batch.column("y"))):
+            both = np.sort(np.frombuffer(x.as_py() + y.as_py(), np.uint32))
+            keep[i] = len(both) - 2 * np.count_nonzero(both[1:] == both[:-1]) <= most[i]
+        yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).filter(pa.array(keep))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,11 +333,16 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     held = _held_sets(docs, described, groups)
 
+    def sides(pairs: DataFrame, *columns: str) -> DataFrame:
+        for key, side in (("b", "y"), ("a", "x")):
+            own = held.select(F.col("node").alias(key), F.col(columns[0]).alias(side), *(F.col(c).alias(f"{side}_{c}") for c in columns[1:]))
+            pairs = pairs.join(own, key)
+        return pairs
+
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
-        sides = pairs.join(held.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-        sides = sides.join(held.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-        return stored(sides.select("a", "b", "x", "y").mapInArrow(_compare, "a long, b long"), "jaccard")
+        near = stored(sides(pairs, "half", "size").mapInArrow(_screen, "a long, b long"), "jaccard")
+        return stored(sides(near, "shingles").mapInArrow(_compare, "a long, b long"), "jaccard")
 
     links = verified(groups.select(F.col("probes")[0].alias("a"), F.col("node").alias("b")))
     placed = _placed(groups, components(links))
@@ -343,8 +363,9 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def _held_sets(docs: DataFrame, described: DataFrame, groups: DataFrame) -> DataFrame:
     """Shingles of every set that shares a signature, from one document for each set."""
     wanted = described.join(groups.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
-    texts = docs.join(wanted.select("id").distinct(), "id").select("text")
-    return stored(texts.mapInArrow(_hold, "node long, shingles binary").dropDuplicates(["node"]), "jaccard")
+    wanted = stored(wanted.select("id").distinct(), "jaccard")
+    texts = docs.join(small_or_shuffled(wanted, 16), "id").select("text")
+    return stored(texts.mapInArrow(_hold, "node long, size long, half binary, shingles binary"), "jaccard")
 
 
 def _placed(groups: DataFrame, found: DataFrame) -> DataFrame:
