@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from geoenrich.llm.benchmarks import find_benchmark_passages
 from geoenrich.llm.jaccard import jaccard_classes
 from geoenrich.llm.packing import pack_documents
+from geoenrich.llm.quality import quality_scores
 from geoenrich.llm.repeats import remove_repeats
 from geoenrich.llm.tokens import count_tokens
 from geoenrich.llm.toxicity import toxicity_scores
+from geoenrich.llm.vectors import near_duplicate_vectors
+from geoenrich.llm.warc import read_archives, write_archives
 
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 TOKEN_LIMIT = 512
 
 
@@ -57,6 +61,25 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more; the smallest id of each is kept."""
+    found = near_duplicate_vectors(read(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from the labels outside one of five folds."""
+    labels = read(spark, folder, "labels").where(fold(5) != 0)
+    scores = quality_scores(read(spark, folder, "documents"), labels)
+    return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and list the records read back from them."""
+    records = read_archives(write_archives(read(spark, folder, "pages")))
+    return records.select(F.col("page_id").cast("string"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("string"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that earlier ones already hold."""
     return remove_repeats(read(spark, folder, "documents")).select(
