@@ -133,7 +133,14 @@ def canonical_json(doc: Column) -> Column:
     content: field order and white space vanish, nested objects are sorted by the variant
     encoding, and numbers are written by value (``1.0`` and ``1`` agree)."""
     names = F.array_sort(F.map_keys(doc))
-    return F.to_json(F.map_from_arrays(names, F.transform(names, lambda k: F.try_element_at(doc, k))))
+    return F.to_json(F.map_from_arrays(names, F.transform(names, lambda k: _by_value(F.try_element_at(doc, k)))))
+
+
+def _by_value(v: Column) -> Column:
+    """A whole number as an integer, however it was written; any other value as it is."""
+    number, whole = F.try_variant_get(v, "$", "double"), F.try_variant_get(v, "$", "bigint")
+    fraction = F.schema_of_variant(v).isin(*_FLOAT_TYPES) & (number == whole) & (F.abs(number) < F.lit(2.0**53))
+    return F.when(fraction, whole.cast("variant")).otherwise(v)
 
 
 def variant_string(c: Column) -> Column:

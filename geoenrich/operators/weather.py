@@ -79,27 +79,15 @@ def weather_json(doc: Column, cell: Column) -> Column:
     return F.to_json(F.map_concat(without, F.create_map(F.lit("geohash"), J.variant_string(cell))))
 
 
-# How late a message may arrive, by its own timestamp, and still be processed by a stream.
-ALLOWED_LATENESS = "73 hours"
-
-
-def distinct_messages(rows: DataFrame, columns: list[str], lateness: str = ALLOWED_LATENESS) -> DataFrame:
+def distinct_messages(rows: DataFrame, columns: list[str]) -> DataFrame:
     """One row per topic message ``(kpartition, koffset)``.
 
     Rows sharing partition and offset are redeliveries of one message and identical, so
     any one represents them, and so are all columns derived from them: a distinct over
     the carried columns equals a deduplication by key, and runs as a hash aggregate with
     a map-side combine instead of a sort.  Only ``columns`` travel through the shuffle.
-
-    On a stream the same deduplication keeps per-message state only until the event-time
-    watermark (``lateness`` behind the latest ``kts`` seen) passes the message's own
-    ``kts``, which redeliveries share; ``kts`` is then carried as well.
     """
-    keep = list(dict.fromkeys(MESSAGE_KEY + columns))
-    if rows.isStreaming:
-        keep = list(dict.fromkeys(keep + ["kts"]))
-        return rows.select(*keep).withWatermark("kts", lateness).dropDuplicates([*MESSAGE_KEY, "kts"])
-    return rows.select(*keep).distinct()
+    return rows.select(*dict.fromkeys(MESSAGE_KEY + columns)).distinct()
 
 
 def messages(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoenrich import session
 from geoenrich.functions import json as J
 from geoenrich.operators import hotels as H
 from geoenrich.operators import weather as W
 from geoenrich.operators.index import prefix_buckets, prefix_expand
 from geoenrich.plans.common import hotel_feed, weather_feed
+from geoenrich.sources import sinks
 
 
 def weather_json_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -20,8 +22,9 @@ def weather_json_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def weather_reject_split(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Invalid weather rows with the reason: unparsable, missing_coordinate, out_of_range."""
-    return W.rejected(weather_feed(spark, sf_dir))
+    """Invalid weather rows with the reason (unparsable, missing_coordinate,
+    out_of_range), written to a quarantine table and read back."""
+    return sinks.pin(spark, W.rejected(weather_feed(spark, sf_dir)), session.run_dir(spark, "weather_quarantine"))
 
 
 def weather_geohash_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,8 +39,9 @@ def hotel_json_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def hotel_reject_split(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hotel rows that cannot be indexed: unparsable, no_geohash, short_geohash."""
-    return H.rejected(hotel_feed(spark, sf_dir))
+    """Hotel rows that cannot be indexed (unparsable, no_geohash, short_geohash), written to
+    a quarantine table and read back."""
+    return sinks.pin(spark, H.rejected(hotel_feed(spark, sf_dir)), session.run_dir(spark, "hotel_quarantine"))
 
 
 def hotel_field_normalize(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Nested objects that repeat a name keep its last value, as top-level ones do.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

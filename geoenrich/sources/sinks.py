@@ -50,18 +50,21 @@ def _commits(spark: SparkSession, path: str) -> DataFrame:
 
 
 def committed_attempt(spark: SparkSession, path: str, batch_id) -> str | None:
-    row = _commits(spark, path).where(F.col("batch") == str(batch_id)).select("attempt").first()
+    try:
+        row = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/{COMMITS}/batch={batch_id}").first()
+    except AnalysisException:
+        return None
     return row["attempt"] if row else None
 
 
-def write_batch_once(df: DataFrame, path: str, batch_id) -> str:
+def write_batch_once(df: DataFrame, path: str, batch_id, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as batch ``batch_id`` of the batch folder at ``path``, unless that
     batch is already committed; returns the folder holding the batch's rows."""
     spark = df.sparkSession
     done = committed_attempt(spark, path, batch_id)
     if done is None:
         done = uuid.uuid4().hex
-        df.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={done}")
+        write_table(df, f"{path}/batch={batch_id}/attempt={done}", partition_by)
         marker = spark.createDataFrame([(str(batch_id), done)], COMMIT_SCHEMA).coalesce(1)
         marker.write.mode("errorifexists").parquet(f"{path}/{COMMITS}/batch={batch_id}")
     return f"{path}/batch={batch_id}/attempt={done}"
@@ -79,9 +82,10 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
             raise ValueError(f"no committed batch under {path}")
         schema = spark.read.parquet(f"{path}/batch={first['batch']}/attempt={first['attempt']}").schema
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType()), T.StructField("attempt", T.StringType())])
+    if commits.isEmpty():
+        return spark.createDataFrame([], full).drop("attempt")
     rows = spark.read.schema(full).option("basePath", path).parquet(path)
-    # One marker per batch: a small table, joined by broadcast.
-    return rows.join(F.broadcast(commits), ["batch", "attempt"], "left_semi").drop("attempt")
+    return rows.join(commits, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def write_keyed(records: DataFrame, path: str, batch_id: str) -> None:
@@ -114,10 +118,11 @@ def read_versioned(spark: SparkSession, path: str, schema: T.StructType, partiti
     return rows.join(F.broadcast(latest), [partition_col, VERSION], "left_semi").drop(VERSION)
 
 
-def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, key: list[str], partition_col: str) -> None:
+def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, key: list[str], partition_col: str, processed: DataFrame | None = None) -> None:
     """Upsert ``updates`` into the versioned table at ``path``: every key present in
     ``updates`` keeps only its rows from ``updates``; keys absent from it keep their
-    stored rows.
+    stored rows.  ``processed`` names keys that were worked on, so that those without any
+    row in ``updates`` lose their stored rows.
 
     Only the partitions that ``updates`` touches get a new version.  The merged rows are
     checkpointed to the session's reliable checkpoint folder first, so the write does
@@ -125,11 +130,12 @@ def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, key: list[s
     executors.
     """
     schema = updates.schema
-    touched = updates.select(partition_col).distinct()
+    keys = (updates if processed is None else processed).select(*dict.fromkeys([*key, partition_col])).distinct()
+    touched = keys.select(partition_col).distinct()
     stored = spark.read.schema(_with_version(schema)).parquet(path)
     versions = stored.groupBy(partition_col).agg((F.max(VERSION) + 1).alias(VERSION))
     current = read_versioned(spark, path, schema, partition_col).join(touched, partition_col, "left_semi")
-    kept = current.join(updates.select(*key).distinct(), key, "left_anti")
+    kept = current.join(keys.select(*key), key, "left_anti")
     merged = kept.unionByName(updates)
     next_versions = touched.join(versions, partition_col, "left").select(
         partition_col, F.coalesce(F.col(VERSION), F.lit(0).cast("long")).alias(VERSION)
