@@ -273,14 +273,20 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"id": part.column("id"), "n_shingles": sizes, "node": pa.array(set_ids(hashes, first), mask=sizes == 0)})
 
 
-def _hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            hashes, first = shingle_sets(part.column("text"))
-            spans = list(zip(first[:-1], first[1:]))
-            part_of = [(x[x & np.uint64(1) == 0] >> np.uint64(32)).astype(np.uint32).tobytes() for x in (hashes[a:b] for a, b in spans)]
-            held = pa.array([hashes[a:b].tobytes() for a, b in spans], pa.binary())
-            yield pa.record_batch({"node": set_ids(hashes, first), "size": np.diff(first), "half": pa.array(part_of, pa.binary()), "shingles": held})
+def _hold(whole: bool):
+    """The sets themselves, or half of their feature domain with half of each hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                hashes, first = shingle_sets(part.column("text"))
+                held = [hashes[a:b] for a, b in zip(first[:-1], first[1:])]
+                if not whole:
+                    held = [(x[x & np.uint64(1) == 0] >> np.uint64(32)).astype(np.uint32) for x in held]
+                held = pa.array([x.tobytes() for x in held], pa.binary())
+                yield pa.record_batch({"node": set_ids(hashes, first), "size": np.diff(first), "shingles": held})
+
+    return run
 
 
 def _screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -331,18 +337,13 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = stored(
         blocks.groupBy("bucket").applyInArrow(_shared, "grp long, node long, probes array<long>"), "jaccard"
     )
-    held = _held_sets(docs, described, groups)
-
-    def sides(pairs: DataFrame, *columns: str) -> DataFrame:
-        for key, side in (("b", "y"), ("a", "x")):
-            own = held.select(F.col("node").alias(key), F.col(columns[0]).alias(side), *(F.col(c).alias(f"{side}_{c}") for c in columns[1:]))
-            pairs = pairs.join(own, key)
-        return pairs
+    halves = _held_sets(docs, described, groups.select("node"), whole=False)
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
-        near = stored(sides(pairs, "half", "size").mapInArrow(_screen, "a long, b long"), "jaccard")
-        return stored(sides(near, "shingles").mapInArrow(_compare, "a long, b long"), "jaccard")
+        near = stored(_with_sets(pairs, halves).mapInArrow(_screen, "a long, b long"), "jaccard")
+        whole = _held_sets(docs, described, near.select(F.explode(F.array("a", "b")).alias("node")), whole=True)
+        return stored(_with_sets(near, whole).mapInArrow(_compare, "a long, b long"), "jaccard")
 
     links = verified(groups.select(F.col("probes")[0].alias("a"), F.col("node").alias("b")))
     placed = _placed(groups, components(links))
@@ -360,12 +361,18 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def _held_sets(docs: DataFrame, described: DataFrame, groups: DataFrame) -> DataFrame:
-    """Shingles of every set that shares a signature, from one document for each set."""
-    wanted = described.join(groups.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
+def _held_sets(docs: DataFrame, described: DataFrame, nodes: DataFrame, whole: bool) -> DataFrame:
+    """Shingles of the given sets, from one document for each."""
+    wanted = described.join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
     wanted = stored(wanted.select("id").distinct(), "jaccard")
     texts = docs.join(small_or_shuffled(wanted, 16), "id").select("text")
-    return stored(texts.mapInArrow(_hold, "node long, size long, half binary, shingles binary"), "jaccard")
+    return stored(texts.mapInArrow(_hold(whole), "node long, size long, shingles binary"), "jaccard")
+
+
+def _with_sets(pairs: DataFrame, held: DataFrame) -> DataFrame:
+    for key, side in (("b", "y"), ("a", "x")):
+        pairs = pairs.join(held.select(F.col("node").alias(key), F.col("shingles").alias(side), F.col("size").alias(f"{side}_size")), key)
+    return pairs
 
 
 def _placed(groups: DataFrame, found: DataFrame) -> DataFrame:
