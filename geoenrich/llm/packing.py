@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ from geoenrich.llm.words import slices
 LENGTH = 4096
 END = 1
 PARTITION_PIECES = 50_000
-REMEMBERED = 400_000
+REMEMBERED = 600_000
+STOPS = (b",", b".")
 # Sequences that a partition opens again even when its bound is met.
 LOOSE = 4
 
@@ -40,6 +42,12 @@ def _encoder(definition: str):
     return made
 
 
+def _runs(text: str | None) -> list[bytes]:
+    """Runs between blanks; letters A-Z are folded, as the tokenizer does, unless marks of special tokens occur."""
+    data = (text or "").encode()
+    return (data if b"<|" in data else data.lower()).split()
+
+
 PIECES = "id long, piece int, start long, length int, row long, ids binary"
 
 
@@ -55,14 +63,21 @@ def _pieces(definition: str, length: int):
         end, serial = np.array([END], "<u4").tobytes(), count(TaskContext.get().partitionId() << 33)
         for batch in batches:
             for part in slices(batch, "text", 2 << 20):
-                texts = [(x.as_py() or "").encode().split() for x in part.column("text")]
-                new = list({w for words in texts for w in words if w not in known})
-                if len(known) + len(new) > REMEMBERED:
-                    known, new = {}, list({w for words in texts for w in words})
-                for low in range(0, len(new), 4096):
-                    some = new[low : low + 4096]
-                    found = encode([w.decode() for w in some], add_special_tokens=False)
-                    known.update(zip(some, (np.array(x.ids, "<u4").tobytes() for x in found)))
+                texts = [_runs(x.as_py()) for x in part.column("text")]
+                if len(known) > REMEMBERED:
+                    known = {}
+                new = {w for words in texts for w in words if w not in known}
+                # A comma or stop after a letter is a token of its own.
+                ended = [w for w in new if w[-1:] in STOPS and w[-2:-1].isalpha()]
+                some = new.difference(ended).union(w[:-1] for w in ended).union(w[-1:] for w in ended)
+                some = [w for w in some if w not in known]
+                for low in range(0, len(some), 4096):
+                    found = encode([w.decode() for w in some[low : low + 4096]], add_special_tokens=False)
+                    for w, x in zip(some[low : low + 4096], found):
+                        ids = x.ids
+                        known[w] = pack(f"<{len(ids)}I", *ids)
+                for w in ended:
+                    known[w] = known[w[:-1]] + known[w[-1:]]
                 rows = []
                 for doc, words in zip(part.column("id").to_pylist(), texts):
                     ids = b"".join([*map(known.__getitem__, words), end])
@@ -169,7 +184,8 @@ def pack_documents(
     ``ids`` by an expression of it, such as a checksum, before anything is shuffled.
 
     Null and empty texts consist of the end id.  Repeated rows are packed like any others.
-    Other columns are ignored.  The tokenizer must not join words across white space.
+    Other columns are ignored.  The tokenizer must not join words across white space and
+    must ignore the case of letters.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
