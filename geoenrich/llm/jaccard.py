@@ -6,10 +6,10 @@ partition holds the same features in both sets; a signature is the content of on
 partition.  How far sets can differ depends on their size, so partitions are laid out per
 band of sizes, and a set signs for its own band and the one below.
 
-Shingles that very many documents share say little and would bring all those documents
-together, so they are left out of the signatures wherever the rest still guarantees a
-match.  Documents that consist mostly of shared text sign in two further ways (see
-``_signatures``), which keeps the join complete.
+Shingles that many documents share say little and would bring all those documents
+together, so they are left out of the partitions wherever the rest still guarantees a
+match.  Documents that consist largely of shared text sign with their least common single
+shingles instead (see ``_prefixes``), which keeps the join complete.
 """
 
 from __future__ import annotations
@@ -43,10 +43,10 @@ from geoenrich.llm.words import (
 SHINGLE = 5
 # Similarity threshold as a fraction of integers, so that comparisons are exact.
 NUMERATOR, DENOMINATOR = 3, 4
-# A shingle is common from this share of all shingles on, which bounds the common ones.
-COMMON_SHARE = 1 << 19
-COMMON_LEAST = 24
-PROBES = 8
+# Shingles are counted in so many counters, by hash; a counter's excess over the mean shows common ones.
+COUNTERS = 1 << 22
+COUNTERS_PER_ROW = 1 << 12
+COMMON_LEAST = 12
 SALT = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,6 +72,17 @@ def _band_limits() -> tuple[np.ndarray, np.ndarray]:
 DIFFER, PARTS = _band_limits()
 
 
+def _narrow_bands() -> np.ndarray:
+    """Sizes at which the narrow bands of single-shingle signatures begin."""
+    begins = [1]
+    while begins[-1] < 1 << 40:
+        begins.append(begins[-1] * 17 // 16 + 1)
+    return np.array(begins, np.int64)
+
+
+NARROW = _narrow_bands()
+
+
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text, and where each text's shingles begin.
 
@@ -116,33 +127,50 @@ def set_ids(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return (mix(_sums(mix(hashes + SALT), first) + np.diff(first).astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
 
 
-def _count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles frequent within a slice of the corpus, with their counts; and all, at null."""
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counters of a task in rows of ``COUNTERS_PER_ROW``: the counts, or where few, the place of each shingle."""
+    counts = np.zeros(COUNTERS, np.uint32)
     for batch in batches:
-        for part in slices(batch, "text", 8 << 20):
-            hashes = np.sort(shingle_sets(part.column("text"))[0])
-            at = runs(hashes)
-            counts = np.diff(at)
-            often = counts > 2
-            shingle = pa.array(np.append(hashes[at[:-1][often]].view(np.int64), 0), mask=np.append(np.zeros(often.sum(), bool), True))
-            yield pa.record_batch({"shingle": shingle, "n": np.append(counts[often], len(hashes)).astype(np.int64)})
+        for part in slices(batch, "text"):
+            np.add.at(counts, _counter(shingle_sets(part.column("text"))[0]), 1)
+    counts = counts.reshape(-1, COUNTERS_PER_ROW)
+    for at in np.flatnonzero(counts.any(axis=1)):
+        dense = bool(counts[at].sum() >= 2 * COUNTERS_PER_ROW)
+        held = counts[at] if dense else np.repeat(np.arange(COUNTERS_PER_ROW, dtype=np.uint16), counts[at])
+        yield pa.record_batch({"at": pa.array([at], pa.int32()), "dense": [dense], "held": pa.array([held.tobytes()], pa.binary())})
 
 
-def common_shingles(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the shingles that many documents hold, counted over all documents.
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for at, dense, held in zip(*(column.to_pylist() for column in batch.columns)):
+            own = np.frombuffer(held, np.uint32) if dense else np.bincount(np.frombuffer(held, np.uint16), minlength=COUNTERS_PER_ROW)
+            total[at] = total.get(at, 0) + own.astype(np.int64)
+    for at, counts in total.items():
+        yield pa.record_batch({"at": pa.array([at], pa.int32()), "counts": pa.array([counts.tobytes()], pa.binary())})
 
-    At most ``COMMON_SHARE`` shingles can each make up one part in ``COMMON_SHARE`` of the
-    corpus, so this table has a fixed bound.  Any such table gives a complete join; a good
+
+def shingle_levels(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """How common shingles are, per counter on a logarithmic scale, and the level from which they count as common.
+
+    All documents are counted, in a table of fixed size.  Counters are shared by chance, so a
+    rare shingle may pass for a common one: any such table gives a complete join, and a good
     one keeps it fast.
     """
-    counts = stored(docs.mapInArrow(_count_common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "jaccard")
-    total = counts.where("shingle is null").first()
-    least = max(COMMON_LEAST, -(-total.n // COMMON_SHARE)) if total else COMMON_LEAST
-    rows = counts.where(F.col("shingle").isNotNull() & (F.col("n") >= least)).select("shingle").toArrow()
-    return np.sort(rows.column(0).to_numpy().view(np.uint64))
+    rows = docs.mapInArrow(_count_shingles, "at int, dense boolean, held binary").repartition("at")
+    counts = np.zeros((COUNTERS // COUNTERS_PER_ROW, COUNTERS_PER_ROW))
+    for row in rows.mapInArrow(_add_counts, "at int, counts binary").toArrow().to_pylist():
+        counts[row["at"]] = np.frombuffer(row["counts"], np.int64)
+    mean = counts.mean()
+    least = mean + 6 * mean**0.5 + COMMON_LEAST
+    return (8 * np.log2(counts.ravel() + 1)).astype(np.uint8), int(8 * np.log2(least + 1))
 
 
-def _contents(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray, below: int, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _contents(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray, below: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Signatures of each set for the band ``below`` its own, their owners, and the non-empty count less the most that may differ."""
     band = np.maximum(np.searchsorted(BANDS, np.maximum(sizes, 1), side="right") - 1 - below, 0)
     parts = PARTS[band]
@@ -150,52 +178,72 @@ def _contents(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray, below: i
     slot = (mix(hashes) >> np.uint64(32)) * parts[owner].astype(np.uint64) >> np.uint64(32)
     slot = slot.astype(np.int64) + begin[owner]
     content = np.zeros(begin[-1], np.uint64)
-    np.add.at(content, slot, mix(hashes + np.uint64(kind)))
+    np.add.at(content, slot, mix(hashes + SALT))
     held = np.zeros(begin[-1], bool)
     held[slot] = True
     at = np.flatnonzero(held)
     whose = np.searchsorted(begin, at, side="right") - 1
-    place = (at - begin[whose]).astype(np.uint64) * SALT + band[whose].astype(np.uint64) * np.uint64(kind)
+    place = (at - begin[whose]).astype(np.uint64) * SALT + band[whose].astype(np.uint64)
     return mix(content[at] + place), whose, np.bincount(whose, minlength=len(sizes)) - DIFFER[band]
 
 
-def _signatures(hashes: np.ndarray, first: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _prefixes(hashes: np.ndarray, first: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Single-shingle signatures of each set, and their owners.
+
+    With all shingles in one order, rarest first, two sets of sizes x and y that share s
+    shingles share one among the first x - s + 1 of the one and y - s + 1 of the other.
+    Linked sets share three sevenths of x + y or more.  A set signs for each narrow band that
+    its partners can lie in, so that sets of like size need only share a seventh from the front.
+    """
+    sizes = np.diff(first)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    rank = (levels[_counter(hashes)].astype(np.uint64) << np.uint64(56)) | (mix(hashes) >> np.uint64(8))
+    hashes = hashes[np.lexsort((rank, owner))]
+    least = -(-sizes * NUMERATOR // DENOMINATOR)
+    own, low, high = (np.searchsorted(NARROW, x, side="right") - 1 for x in (sizes, least, sizes * DENOMINATOR // NUMERATOR))
+    bands = high - low + 1
+    whose = np.repeat(np.arange(len(sizes)), bands)
+    band = np.arange(len(whose)) - np.repeat(np.cumsum(bands) - bands - low, bands)
+    partner = np.maximum(NARROW[band], least[whose])
+    length = sizes[whose] + 1 + -(sizes[whose] + partner) * NUMERATOR // (NUMERATOR + DENOMINATOR)
+    pair = np.minimum(own[whose], band) * len(NARROW) + np.maximum(own[whose], band)
+    at = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length - first[whose], length)
+    return mix(mix(hashes[at]) + np.repeat(pair, length).astype(np.uint64) * SALT), np.repeat(whose, length)
+
+
+def _signatures(hashes: np.ndarray, first: np.ndarray, levels: np.ndarray, common: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures and the sets they belong to.
 
-    A linked pair shares a signature of the first kind if either set has more non-empty
+    A linked pair shares the content of a partition if either set has more non-empty
     partitions of rare shingles than the pair can differ in.  Otherwise both sets also sign
-    with each rare shingle, one of which they share unless common ones make up three
-    quarters of both.  Such sets also sign with all their shingles; there, should partitions
-    be left empty, every single shingle signs as well.
+    with single shingles.
     """
     sizes = np.diff(first)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    rare = np.ones(len(hashes), bool)
-    if len(common):
-        rare = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] != hashes
+    rare = levels[_counter(hashes)] < common
+    weak = np.zeros(len(sizes), bool)
     out = []
-
-    def sign(of: np.ndarray, kind: int) -> np.ndarray:
-        """Sign for both bands; true for sets whose partitions can't guarantee a match."""
-        weak = np.zeros(len(sizes), bool)
-        for below in (0, 1):
-            values, whose, spare = _contents(hashes[of], owner[of], sizes, below, kind)
-            out.append((values, whose))
-            weak |= spare <= 0
-        return weak & (sizes > 0)
-
-    weak = sign(rare, 101)
-    single = rare & weak[owner]
-    out.append((mix(hashes[single]), owner[single]))
-    mostly_common = weak & (np.bincount(owner[rare], minlength=len(sizes)) * DENOMINATOR <= sizes * (DENOMINATOR - NUMERATOR))
-    if mostly_common.any():
-        weak = sign(mostly_common[owner], 211) & mostly_common
-        single = weak[owner]
-        out.append((mix(hashes[single]), owner[single]))
+    for below in (0, 1):
+        values, whose, spare = _contents(hashes[rare], owner[rare], sizes, below)
+        out.append((values, whose))
+        weak |= spare <= 0
+    weak &= sizes > 0
+    which = np.flatnonzero(weak)
+    values, whose = _prefixes(hashes[weak[owner]], np.concatenate([[0], np.cumsum(sizes[which])]), levels)
+    out.append((values, which[whose]))
     return np.concatenate([x[0] for x in out]), np.concatenate([x[1] for x in out])
 
 
-def _sign_blocks(common: np.ndarray, buckets: int):
+def _typical(hashes: np.ndarray, first: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """How common each set's shingles are on average; of near copies, the one with fewest changes leads."""
+    total = np.concatenate([[0], np.cumsum(levels[_counter(hashes)], dtype=np.int64)])
+    return ((total[first[1:]] - total[first[:-1]]) * 256 // np.maximum(np.diff(first), 1)).astype(np.uint16)
+
+
+BLOCKS = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in ("sets", "typical", "counts", "signatures"))])
+
+
+def _sign_blocks(levels: np.ndarray, common: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -209,7 +257,8 @@ def _sign_blocks(common: np.ndarray, buckets: int):
                     seen.update(ids[fresh].tolist())
                 hashes = hashes[np.repeat(fresh, sizes)]
                 ids, first = ids[fresh], np.concatenate([[0], np.cumsum(sizes[fresh])])
-                values, whose = _signatures(hashes, first, common)
+                values, whose = _signatures(hashes, first, levels, common)
+                typical = _typical(hashes, first, levels)
                 bucket, rest = split_hash(values, buckets)
                 order, at = by_bucket(bucket, buckets)
                 rest, whose = rest[order], whose[order]
@@ -218,51 +267,36 @@ def _sign_blocks(common: np.ndarray, buckets: int):
                     mine = whose[at[b] : at[b + 1]]
                     turn = np.argsort(mine, kind="stable")
                     edge = runs(mine[turn])
-                    rows.append((int(b), ids[mine[turn][edge[:-1]]].tobytes(), np.diff(edge).astype(np.uint32).tobytes(), rest[at[b] : at[b + 1]][turn].tobytes()))
+                    held = mine[turn][edge[:-1]]
+                    rows.append((int(b), ids[held].tobytes(), typical[held].tobytes(), np.diff(edge).astype(np.uint32).tobytes(), rest[at[b] : at[b + 1]][turn].tobytes()))
                 yield pa.RecordBatch.from_pylist(
-                    [dict(zip(("bucket", "sets", "counts", "signatures"), row)) for row in rows],
-                    pa.schema([("bucket", pa.int32()), ("sets", pa.binary()), ("counts", pa.binary()), ("signatures", pa.binary())]),
+                    [dict(zip(BLOCKS.names, row)) for row in rows],
+                    BLOCKS,
                 )
 
     return run
 
 
-GROUPS = pa.schema([("grp", pa.int64()), ("node", pa.int64()), ("probes", pa.list_(pa.int64()))])
-
-
 def _shared(table: pa.Table) -> pa.Table:
-    """Groups of sets that share a signature, once for each distinct group.
+    """Sets that share a signature, each paired with the hub of its group.
 
-    Each row has a member and a few members, the same for all groups they are in, that the
-    others are compared with first.
+    The hub is the set that comes first in one fixed order of all sets, most typical ones first.
+    Groups of much the same sets mostly have the same hub, and the others differ little from it.
     """
-    nodes = np.repeat(joined(table.column("sets"), np.int64), joined(table.column("counts"), np.uint32))
+    counts = joined(table.column("counts"), np.uint32)
+    nodes = np.repeat(joined(table.column("sets"), np.int64), counts)
+    typical = np.repeat(joined(table.column("typical"), np.uint16), counts)
     values = joined(table.column("signatures"), np.uint32)
     order = np.argsort(values, kind="stable")
     at = runs(values[order])
-    many = np.repeat(np.diff(at) > 1, np.diff(at))
-    order = order[many]
+    order = order[np.repeat(np.diff(at) > 1, np.diff(at))]
+    values, nodes = values[order], nodes[order]
+    order = np.lexsort((mix(nodes.view(np.uint64)), ~typical[order], values))
     values, nodes = values[order], nodes[order]
-    rank = mix(nodes.view(np.uint64))
-    order = np.lexsort((rank, values))
-    values, nodes, rank = values[order], nodes[order], rank[order]
-    new = np.ones(len(nodes), bool)
-    new[1:] = (nodes[1:] != nodes[:-1]) | (values[1:] != values[:-1])
-    values, nodes, rank = values[new], nodes[new], rank[new]
     at = runs(values)
-    sizes = np.diff(at)
-    key = mix(_sums(mix(rank + SALT), at) + sizes.astype(np.uint64)).view(np.int64)
-    once = np.zeros(len(sizes), bool)
-    once[np.unique(key, return_index=True)[1]] = True
-    once &= sizes > 1
-    keep = np.flatnonzero(np.repeat(once, sizes))
-    begin, size = at[:-1][once], sizes[once]
-    probes = np.minimum(size, PROBES)
-    each = np.repeat(probes, size)
-    flat = np.repeat(np.repeat(begin, size), each) + np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
-    offsets = np.concatenate([[0], np.cumsum(each)]).astype(np.int32)
-    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(nodes[flat]))
-    return pa.Table.from_arrays([pa.array(np.repeat(key[once], size)), pa.array(nodes[keep]), lists], schema=GROUPS)
+    hubs = np.repeat(nodes[at[:-1]], np.diff(at))
+    pairs = np.unique(np.stack([hubs, nodes])[:, hubs != nodes], axis=1)
+    return pa.table({"hub": pairs[0], "node": pairs[1]})
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -315,6 +349,51 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).filter(pa.array(keep))
 
 
+def _differences(levels: np.ndarray):
+    """Shingles in which sets differ from their hub, as far as they can lead to a linked set.
+
+    Let a set of size x differ from its hub in d shingles, and call 7 d - x its excess.  Two
+    linked sets share at least a fourteenth of the sum of their excesses among these
+    differences.  With the differences in one order, those that the hub lacks first and rare
+    ones before common ones, ``left`` counts the differences from each one on; the first that
+    two linked sets share leaves enough on both sides.  Sets linked with the hub itself
+    (near) need no link with each other, so one of each pair is far from it.
+    """
+
+    def ranked(shingles: np.ndarray) -> np.ndarray:
+        return shingles[np.lexsort((mix(shingles), levels[_counter(shingles)]))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for hub, node, component, x, y in zip(*(batch.column(name) for name in ("a", "b", "component", "x", "y"))):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                differ = np.concatenate([ranked(np.setdiff1d(y, x, True)), ranked(np.setdiff1d(x, y, True))])
+                left = np.arange(len(differ), 0, -1)
+                excess = 7 * len(differ) - len(y)
+                far = excess > len(x)
+                to_far = 14 * left > excess + len(x)
+                widest = 2 * (len(y) * DENOMINATOR // NUMERATOR)
+                to_near = (14 * left >= 2 * excess - widest) & (excess - widest <= len(x))
+                for partner_far, keep in ((True, to_far), (False, to_near)) if far else ((True, to_far),):
+                    n = int(keep.sum())
+                    if n:
+                        same = {"hub": hub, "node": node, "component": component, "excess": excess, "far": far, "partner_far": partner_far}
+                        columns = {name: pa.repeat(value, n) for name, value in same.items()}
+                        yield pa.record_batch(columns | {"shingle": differ[keep].view(np.int64), "left": left[keep]})
+
+    return run
+
+
+def _through_hubs(pairs: DataFrame, held: DataFrame, levels: np.ndarray) -> DataFrame:
+    """Pairs of sets with the same hub that may be linked though not both linked with the hub."""
+    schema = "hub long, node long, component long, excess long, far boolean, partner_far boolean, shingle long, left long"
+    rows = stored(_with_sets(pairs, held).mapInArrow(_differences(levels), schema), "jaccard")
+    x, y = rows.where("far").alias("x"), rows.alias("y")
+    meet = "x.hub = y.hub and x.shingle = y.shingle and x.partner_far = y.far and y.partner_far and x.component != y.component"
+    enough = "14 * least(x.left, y.left) >= x.excess + y.excess and (not y.far or x.node < y.node)"
+    return x.join(y, F.expr(f"{meet} and {enough}")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+
+
 def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents linked by a Jaccard similarity of 0.75 or more on 5-word shingles.
 
@@ -324,35 +403,27 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Null, empty and blank texts have no shingles and link with nothing, not even with each
     other.  Other columns are ignored; repeated rows are linked like any other copies.
 
-    Equal sets are one node throughout, so copies are never compared with each other.
-    Groups that share a signature are settled in three steps, none of which pairs up a
-    large group of near copies: every member against one probe, members still apart against
-    a few more probes, and then only pairs that still lie in different components.
+    Equal sets are one node throughout, so copies are never compared with each other.  Sets
+    that share a signature are first compared with one of them, their hub.  Where that leaves
+    them in several components, they are matched by how they differ from the hub, which
+    keeps a large group of near copies from being paired up.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    common = common_shingles(docs)
+    levels, common = shingle_levels(docs)
     buckets = bucket_count(docs, "text", 0.9)
     described = stored(docs.mapInArrow(_describe, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, node long"), "jaccard")
-    blocks = docs.mapInArrow(_sign_blocks(common, buckets), "bucket int, sets binary, counts binary, signatures binary")
-    groups = stored(
-        blocks.groupBy("bucket").applyInArrow(_shared, "grp long, node long, probes array<long>"), "jaccard"
-    )
-    halves = _held_sets(docs, described, groups.select("node"), whole=False)
+    blocks = docs.mapInArrow(_sign_blocks(levels, common, buckets), "bucket int, sets binary, typical binary, counts binary, signatures binary")
+    shared = stored(blocks.groupBy("bucket").applyInArrow(_shared, "hub long, node long").distinct(), "jaccard")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
+        pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "jaccard")
+        halves = _held_sets(docs, described, pairs, whole=False)
         near = stored(_with_sets(pairs, halves).mapInArrow(_screen, "a long, b long"), "jaccard")
-        whole = _held_sets(docs, described, near.select(F.explode(F.array("a", "b")).alias("node")), whole=True)
-        return stored(_with_sets(near, whole).mapInArrow(_compare, "a long, b long"), "jaccard")
-
-    links = verified(groups.select(F.col("probes")[0].alias("a"), F.col("node").alias("b")))
-    placed = _placed(groups, components(links))
-    more = placed.select("node", "component", F.explode("probes").alias("probe"))
-    of_probe = placed.select(F.col("node").alias("probe"), F.col("component").alias("other")).distinct()
-    apart = more.distinct().join(of_probe, "probe").where("component != other")
-    links = links.unionByName(verified(apart.select(F.col("node").alias("a"), F.col("probe").alias("b"))))
-    placed = _placed(groups, components(links))
-    links = links.unionByName(verified(_still_apart(placed)))
+        return stored(_with_sets(near, _held_sets(docs, described, near, whole=True)).mapInArrow(_compare, "a long, b long"), "jaccard")
+
+    links = verified(shared.select(F.col("hub").alias("a"), F.col("node").alias("b")))
+    apart = _apart(shared, components(links))
+    links = links.unionByName(verified(_through_hubs(apart, _held_sets(docs, described, apart, whole=True), levels)))
     found = components(links)
     classed = described.join(found, "node", "left").withColumn("class", F.coalesce("component", "node"))
     smallest = classed.where("class is not null").groupBy("class").agg(F.min("id").alias("component_id"))
@@ -361,8 +432,9 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def _held_sets(docs: DataFrame, described: DataFrame, nodes: DataFrame, whole: bool) -> DataFrame:
-    """Shingles of the given sets, from one document for each."""
+def _held_sets(docs: DataFrame, described: DataFrame, pairs: DataFrame, whole: bool) -> DataFrame:
+    """Shingles of the sets in the given pairs, from one document for each."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     wanted = described.join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
     wanted = stored(wanted.select("id").distinct(), "jaccard")
     texts = docs.join(small_or_shuffled(wanted, 16), "id").select("text")
@@ -375,16 +447,8 @@ def _with_sets(pairs: DataFrame, held: DataFrame) -> DataFrame:
     return pairs
 
 
-def _placed(groups: DataFrame, found: DataFrame) -> DataFrame:
-    """Group members with their component, for groups that still span several."""
-    placed = groups.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    spans = placed.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    return stored(placed.join(spans.select("grp"), "grp"), "jaccard")
-
-
-def _still_apart(placed: DataFrame) -> DataFrame:
-    """Pairs of one group in different components; members of its largest component meet only others."""
-    sizes = placed.groupBy("grp", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("grp").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-    minor = placed.join(main, "grp").where("component != main").select("grp", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    return minor.join(placed.select("grp", F.col("node").alias("b"), "component"), "grp").where("of_a != component").select("a", "b")
+def _apart(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Hubs and their sets, with the sets' components, where a hub's sets lie in several."""
+    placed = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    spans = placed.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return stored(placed.join(spans.select("hub"), "hub").select(F.col("hub").alias("a"), F.col("node").alias("b"), "component"), "jaccard")
