@@ -47,6 +47,8 @@ NUMERATOR, DENOMINATOR = 3, 4
 COUNTERS = 1 << 22
 COUNTERS_PER_ROW = 1 << 12
 COMMON_LEAST = 12
+# Up to so many sets of a hub, comparing them in pairs moves less data than their differences from it.
+FEW = 8
 SALT = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -371,8 +373,8 @@ def _differences(levels: np.ndarray):
                 left = np.arange(len(differ), 0, -1)
                 excess = 7 * len(differ) - len(y)
                 far = excess > len(x)
-                to_far = 14 * left > excess + len(x)
                 widest = 2 * (len(y) * DENOMINATOR // NUMERATOR)
+                to_far = 14 * left >= excess + max(len(x) + 1, excess - widest)
                 to_near = (14 * left >= 2 * excess - widest) & (excess - widest <= len(x))
                 for partner_far, keep in ((True, to_far), (False, to_near)) if far else ((True, to_far),):
                     n = int(keep.sum())
@@ -387,7 +389,7 @@ def _differences(levels: np.ndarray):
 def _through_hubs(pairs: DataFrame, held: DataFrame, levels: np.ndarray) -> DataFrame:
     """Pairs of sets with the same hub that may be linked though not both linked with the hub."""
     schema = "hub long, node long, component long, excess long, far boolean, partner_far boolean, shingle long, left long"
-    rows = stored(_with_sets(pairs, held).mapInArrow(_differences(levels), schema), "jaccard")
+    rows = stored(_with_sets(pairs.drop("n"), held).mapInArrow(_differences(levels), schema), "jaccard")
     x, y = rows.where("far").alias("x"), rows.alias("y")
     meet = "x.hub = y.hub and x.shingle = y.shingle and x.partner_far = y.far and y.partner_far and x.component != y.component"
     enough = "14 * least(x.left, y.left) >= x.excess + y.excess and (not y.far or x.node < y.node)"
@@ -423,7 +425,9 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     links = verified(shared.select(F.col("hub").alias("a"), F.col("node").alias("b")))
     apart = _apart(shared, components(links))
-    links = links.unionByName(verified(_through_hubs(apart, _held_sets(docs, described, apart, whole=True), levels)))
+    many = apart.where(F.col("n") > FEW)
+    rest = _through_hubs(many, _held_sets(docs, described, many, whole=True), levels)
+    links = links.unionByName(verified(rest.unionByName(_in_pairs(apart.where(F.col("n") <= FEW)))))
     found = components(links)
     classed = described.join(found, "node", "left").withColumn("class", F.coalesce("component", "node"))
     smallest = classed.where("class is not null").groupBy("class").agg(F.min("id").alias("component_id"))
@@ -448,7 +452,14 @@ def _with_sets(pairs: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def _apart(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """Hubs and their sets, with the sets' components, where a hub's sets lie in several."""
+    """Hubs and their sets, with components and the number of sets, where a hub's sets lie in several components."""
     placed = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    spans = placed.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    return stored(placed.join(spans.select("hub"), "hub").select(F.col("hub").alias("a"), F.col("node").alias("b"), "component"), "jaccard")
+    spans = placed.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    placed = placed.join(spans.where("low != high"), "hub")
+    return stored(placed.select(F.col("hub").alias("a"), F.col("node").alias("b"), "component", "n"), "jaccard")
+
+
+def _in_pairs(few: DataFrame) -> DataFrame:
+    """Pairs of sets of one hub in different components, for hubs of few sets."""
+    x, y = few.alias("x"), few.alias("y")
+    return x.join(y, F.expr("x.a = y.a and x.b < y.b and x.component != y.component")).select(F.col("x.b").alias("a"), F.col("y.b").alias("b"))
