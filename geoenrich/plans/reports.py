@@ -3,19 +3,19 @@ per-hotel and per-country summaries, and profiles of the lookup index.
 
 Message-level reports work from ``longest_prefix`` alone: a message's forecast rows are
 its ``bucket_size``, so they are counted without materialising the fan-out.  Reports
-that need the hotel of each row (per hotel, per country) aggregate the fan-out, which
-Spark combines map-side before the shuffle.
+that need the hotel of each row (per hotel, per country) sum the readings of each lookup
+key before they join its hotels.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoenrich.operators import hotels as H
 from geoenrich.operators import weather as W
 from geoenrich.operators.index import prefix_buckets, prefix_expand
-from geoenrich.operators.match import fanout, longest_prefix
+from geoenrich.operators.match import longest_prefix
 from geoenrich.plans.common import decoded_messages, hotel_feed, hotel_index, weather_feed, weather_messages
 
 PRECISIONS = (5, 4, 3)
@@ -104,21 +104,38 @@ def partition_skew_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def matched_rows(spark: SparkSession, sf_dir: str, extra: list[str], hotel_columns=("id",)) -> DataFrame:
-    """The fan-out with decoded reading fields ``extra`` and hotel columns."""
+def hotels_with_readings(
+    spark: SparkSession, sf_dir: str, hotel_columns: list[str], by: list[str], temperatures: list[str]
+) -> DataFrame:
+    """Hotels with the readings matched to them, summed per lookup key and ``by``.
+
+    All hotels under a key get the same readings, so these are counted and their
+    temperatures added up before the hotels are joined.
+    """
     index = hotel_index(spark, hotel_feed(spark, sf_dir))
-    msgs = decoded_messages(weather_feed(spark, sf_dir), extra)
-    return fanout(longest_prefix(msgs, index), index, hotel_columns)
+    msgs = decoded_messages(weather_feed(spark, sf_dir), [*by, *temperatures])
+    matched = longest_prefix(msgs, index).where(F.col("precision").isNotNull())
+    sums = [agg(t).alias(f"{t}_{name}") for t in temperatures for name, agg in (("sum", F.sum), ("n", F.count))]
+    per_key = matched.groupBy(F.col("matched_prefix").alias("prefix"), "precision", *by).agg(
+        F.count(F.lit(1)).alias("readings"), *sums
+    )
+    hotels = index.entries.select("prefix", *hotel_columns)
+    return per_key.join(F.broadcast(hotels) if index.entries_dim.broadcastable else hotels, "prefix")
+
+
+def mean_of(temperature: str) -> Column:
+    """Mean of a temperature over summed readings, null if none has it."""
+    return F.try_divide(F.sum(f"{temperature}_sum"), F.sum(f"{temperature}_n")).alias(temperature)
 
 
 def hotel_daily_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per hotel id and reading date: matched readings, best precision, mean temperatures."""
-    rows = matched_rows(spark, sf_dir, ["wthr_date", "avg_tmpr_f", "avg_tmpr_c"])
+    rows = hotels_with_readings(spark, sf_dir, ["id"], ["wthr_date"], ["avg_tmpr_f", "avg_tmpr_c"])
     return rows.groupBy(F.col("id").alias("hotel_id"), "wthr_date").agg(
-        F.count(F.lit(1)).alias("readings"),
+        F.sum("readings").alias("readings"),
         F.max("precision").alias("best_precision"),
-        F.avg("avg_tmpr_f").alias("avg_tmpr_f"),
-        F.avg("avg_tmpr_c").alias("avg_tmpr_c"),
+        mean_of("avg_tmpr_f"),
+        mean_of("avg_tmpr_c"),
     )
 
 
@@ -145,16 +162,11 @@ def hotel_match_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def country_monthly_temperature(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per hotel country and decoded reading year and month: match rows, hotels reached
     and mean Celsius temperature."""
-    index = hotel_index(spark, hotel_feed(spark, sf_dir))
-    msgs = decoded_messages(weather_feed(spark, sf_dir), ["year", "month", "avg_tmpr_c"])
-    hotels = index.entries.select("prefix", "id", "country")
-    matched = longest_prefix(msgs, index).where(F.col("precision").isNotNull())
-    side = F.broadcast(hotels) if index.entries_dim.broadcastable else hotels
-    rows = matched.join(side, matched["matched_prefix"] == side["prefix"], "inner")
+    rows = hotels_with_readings(spark, sf_dir, ["id", "country"], ["year", "month"], ["avg_tmpr_c"])
     return rows.groupBy("country", "year", "month").agg(
-        F.count(F.lit(1)).alias("match_rows"),
+        F.sum("readings").alias("match_rows"),
         F.count_distinct("id").alias("hotels"),
-        F.avg("avg_tmpr_c").alias("avg_tmpr_c"),
+        mean_of("avg_tmpr_c"),
     )
 
 

@@ -8,9 +8,10 @@ nothing here deletes or overwrites what is already there.
   that already has a marker is not written again, and readers see committed attempts
   only.  A retry after a failure therefore neither duplicates nor removes records; the
   files of a failed attempt stay unreferenced.
-- A versioned table keeps ``version=<n>`` folders (per partition when partitioned); a
-  merge writes the next version of the partitions it touches and readers take each
-  partition's latest version.
+- A versioned table keeps every version of its rows (per partition when partitioned).  A
+  merge writes the partitions it touches to a new ``attempt=<id>`` folder and then names it
+  in a marker under ``_versions``; readers take each partition's latest marked version, so
+  a merge that stops part way changes nothing.
 """
 
 from __future__ import annotations
@@ -22,9 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geoenrich.sources.topics import FORECAST_TOPIC
+
 COMMITS = "_commits"
-VERSION = "version"
 COMMIT_SCHEMA = "batch string, attempt string"
+VERSION = "version"
+VERSIONS = "_versions"
+VERSION_SCHEMA = f"{VERSION} long, attempt string"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -88,10 +93,29 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
     return rows.join(commits, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
+def keyed(records: DataFrame) -> DataFrame:
+    """The ``key`` and ``value`` of records, as text."""
+    return records.select(F.col("key").cast("string"), F.col("value").cast("string"))
+
+
 def write_keyed(records: DataFrame, path: str, batch_id: str) -> None:
     """Append ``key, value`` records as batch ``batch_id`` of an append-only folder;
     writing the same batch again leaves each record once."""
-    write_batch_once(records.select(F.col("key").cast("string"), F.col("value").cast("string")), path, batch_id)
+    write_batch_once(keyed(records), path, batch_id)
+
+
+def kafka_sink_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
+    """Writer options for a topic on a live broker (``format("kafka")``)."""
+    return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, "kafka.acks": "all"}
+
+
+def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str = FORECAST_TOPIC) -> None:
+    """Send ``key, value`` records to a topic; needs the Spark Kafka connector on the classpath.
+
+    A stream can call it for each micro-batch.  Delivery is at least once: a task that is
+    retried sends its records again.
+    """
+    keyed(records).write.format("kafka").options(**kafka_sink_options(bootstrap_servers, topic)).save()
 
 
 KEYED_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
@@ -101,21 +125,38 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     return read_batches(spark, path, KEYED_SCHEMA).select("key", "value")
 
 
-def _with_version(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(VERSION, T.LongType())])
+def _write_attempt(df: DataFrame, path: str, partition_col: str) -> str:
+    attempt = uuid.uuid4().hex
+    write_table(df, f"{path}/attempt={attempt}", [partition_col])
+    return attempt
+
+
+def _mark_attempt(partitions: DataFrame, path: str, attempt: str, mode: str) -> None:
+    """Name ``attempt`` as the given version of ``partitions``, in one file, so all of it counts or nothing."""
+    partitions.withColumn("attempt", F.lit(attempt)).coalesce(1).write.mode(mode).parquet(f"{path}/{VERSIONS}")
+
+
+def _latest_attempts(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> DataFrame:
+    """Per partition of a versioned table, its latest version and the attempt that holds it."""
+    markers = spark.read.schema(f"{partition_col} {schema[partition_col].dataType.simpleString()}, {VERSION_SCHEMA}")
+    latest = F.max(F.struct(VERSION, "attempt")).alias("latest")
+    return markers.parquet(f"{path}/{VERSIONS}").groupBy(partition_col).agg(latest).select(partition_col, "latest.*")
 
 
 def create_versioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Write ``df`` as version 0 of every partition of a new versioned table."""
-    df.withColumn(VERSION, F.lit(0).cast("long")).write.mode("errorifexists").partitionBy(partition_col, VERSION).parquet(path)
+    attempt = _write_attempt(df, path, partition_col)
+    written = df.sparkSession.read.schema(df.schema).parquet(f"{path}/attempt={attempt}")
+    partitions = written.select(partition_col).distinct().withColumn(VERSION, F.lit(0).cast("long"))
+    _mark_attempt(partitions, path, attempt, "errorifexists")
 
 
 def read_versioned(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> DataFrame:
     """The latest version of every partition of the versioned table at ``path``."""
-    rows = spark.read.schema(_with_version(schema)).parquet(path)
-    latest = rows.groupBy(partition_col).agg(F.max(VERSION).alias(VERSION))
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])).parquet(path)
+    latest = _latest_attempts(spark, path, schema, partition_col).select(partition_col, "attempt")
     # One row per partition of the table: a small table, joined by broadcast.
-    return rows.join(F.broadcast(latest), [partition_col, VERSION], "left_semi").drop(VERSION)
+    return rows.join(F.broadcast(latest), [partition_col, "attempt"], "left_semi").drop("attempt")
 
 
 def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, key: list[str], partition_col: str, processed: DataFrame | None = None) -> None:
@@ -124,28 +165,19 @@ def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, key: list[s
     stored rows.  ``processed`` names keys that were worked on, so that those without any
     row in ``updates`` lose their stored rows.
 
-    Only the partitions that ``updates`` touches get a new version.  The merged rows are
-    checkpointed to the session's reliable checkpoint folder first, so the write does
-    not depend on files being listed while it adds new ones, and survives the loss of
-    executors.
+    Only the partitions that hold these keys get a new version, also where no row of
+    theirs is left.  One merge may run on a table at a time.
     """
     schema = updates.schema
     keys = (updates if processed is None else processed).select(*dict.fromkeys([*key, partition_col])).distinct()
-    touched = keys.select(partition_col).distinct()
-    stored = spark.read.schema(_with_version(schema)).parquet(path)
-    versions = stored.groupBy(partition_col).agg((F.max(VERSION) + 1).alias(VERSION))
-    current = read_versioned(spark, path, schema, partition_col).join(touched, partition_col, "left_semi")
+    latest = _latest_attempts(spark, path, schema, partition_col).select(partition_col, VERSION)
+    touched = keys.select(partition_col).distinct().join(latest, partition_col, "left").select(
+        partition_col, (F.coalesce(F.col(VERSION), F.lit(-1)) + 1).cast("long").alias(VERSION)
+    ).checkpoint(eager=True)
+    current = read_versioned(spark, path, schema, partition_col).join(F.broadcast(touched), partition_col, "left_semi")
     kept = current.join(keys.select(*key), key, "left_anti")
-    merged = kept.unionByName(updates)
-    next_versions = touched.join(versions, partition_col, "left").select(
-        partition_col, F.coalesce(F.col(VERSION), F.lit(0).cast("long")).alias(VERSION)
-    )
-    out = merged.join(F.broadcast(next_versions), partition_col).checkpoint(eager=True)
-    out.write.mode("append").partitionBy(partition_col, VERSION).parquet(path)
-
-
-VERSIONS = "_versions"
-VERSION_SCHEMA = f"{VERSION} long, attempt string"
+    attempt = _write_attempt(kept.unionByName(updates), path, partition_col)
+    _mark_attempt(touched, path, attempt, "append")
 
 
 def _latest_version(spark: SparkSession, path: str):
