@@ -50,8 +50,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the documents in training sequences; ``ids`` is a checksum of each piece's token ids."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), keep=F.crc32("ids"))
+    """Place the documents' token ids in training sequences."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [
