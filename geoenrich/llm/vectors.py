@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, found with a forest of random-projection trees.
 
-Each tree splits the space again and again by a random direction, at the median of a
+Each tree splits the space again and again by a random direction, near the middle of a
 sample.  Vectors close to a cut go to both sides, so near pairs mostly stay together; pairs
-that one tree parts meet in another.  Vectors are compared within leaves only.
+that one tree parts meet in another.  Vectors are compared within leaves only.  Leaves are
+compared in pairs of tiles, so that no task has to hold a large group of near copies.
 """
 
 from __future__ import annotations
@@ -23,10 +24,26 @@ SPILL = 0.03
 # The trees are fitted to at most so many vectors; all vectors are indexed.
 FIT_ROWS = 20_000
 FIT_LEAF = 16
+# A leaf of more vectors is dealt into tiles of about so many.
+TILE_ROWS = 4096
+
+
+def _cut(side: np.ndarray) -> float:
+    """The tenth of these sorted values at which a split leaves fewest comparisons; infinite if it saves none."""
+    if not len(side):
+        return np.inf
+    cuts = np.quantile(side, np.arange(1, 10) / 10)
+    low, high = np.searchsorted(side, cuts + SPILL), len(side) - np.searchsorted(side, cuts - SPILL)
+    left = low**2 + high**2
+    return cuts[left.argmin()] if left.min() < len(side) ** 2 else np.inf
 
 
 class Forest:
-    """Splits as arrays: node i of a tree has the children 2i+1 and 2i+2."""
+    """Splits as arrays: node i of a tree has the children 2i+1 and 2i+2.
+
+    Cuts keep clear of large groups of near copies, which would go to both sides.  Where no cut
+    saves comparisons, it is infinite: all go to the first child, which tries another direction.
+    """
 
     def __init__(self, sample: np.ndarray, rows: int):
         rng = np.random.default_rng(7)
@@ -41,8 +58,8 @@ class Forest:
             for node in range(nodes):
                 own = held.pop(node)
                 side = own @ self.directions[tree, node]
-                self.cuts[tree, node] = np.median(side) if len(side) else 0.0
-                held[2 * node + 1], held[2 * node + 2] = own[side < self.cuts[tree, node]], own[side >= self.cuts[tree, node]]
+                cut = self.cuts[tree, node] = _cut(np.sort(side))
+                held[2 * node + 1], held[2 * node + 2] = own[side - cut < SPILL], own[side - cut >= -SPILL]
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every (vector, leaf) there is, leaves numbered through all trees."""
@@ -76,14 +93,26 @@ def _place(forest: Forest):
     return run
 
 
+def _merged(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest row that each row leads to, once rows ``a`` and ``b`` are linked too."""
+    while True:
+        a, b = root[a], root[b]
+        apart = a != b
+        if not apart.any():
+            return root
+        a, b = np.maximum(a, b)[apart], np.minimum(a, b)[apart]
+        np.minimum.at(root, a, b)
+        while (root[root] != root).any():
+            root = root[root]
+
+
 def _compare(table: pa.Table) -> pa.Table:
-    """Links within a leaf: how many each vector has there, and the smallest vector they lead to.
+    """Links between two tiles of a leaf, or within one: how many each vector has, and the smallest vector they lead to.
 
     A pair that shares several leaves counts in the first of them.
     """
-    leaf = table.column("leaf")[0].as_py()
-    order = np.argsort(table.column("node").to_numpy())
-    table = table.take(pa.array(order))
+    leaf, one, other = (table.column(x)[0].as_py() for x in ("leaf", "one", "other"))
+    table = table.take(pa.array(np.argsort(table.column("node").to_numpy())))
     nodes, copies, vectors = table.column("node").to_numpy(), table.column("copies").to_numpy(), _matrix(table.column("vector"))
     lists = table.column("leaves").combine_chunks()
     which, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(nodes)), lists.value_lengths().to_numpy())
@@ -92,24 +121,32 @@ def _compare(table: pa.Table) -> pa.Table:
     earlier = np.zeros((len(nodes), len(kinds)), np.float32)
     earlier[owner, place] = 1
     n_links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    pairs = []
-    for low in range(0, len(nodes), 512):
-        near = vectors[low : low + 512] @ vectors.T >= SIMILAR
-        near[np.arange(near.shape[0]), np.arange(low, low + near.shape[0])] = False
-        pairs.append(np.argwhere(near) + [low, 0])
-        new = near & (earlier[low : low + 512] @ earlier.T == 0)
-        n_links[low : low + 512] = new @ copies
-    a, b = np.concatenate(pairs).T
-    while True:
-        least = root.copy()
-        np.minimum.at(least, a, root[b])
-        least = least[least]
-        if (least == root).all():
-            break
-        root = least
+    tile = table.column("tile").to_numpy()
+    left, right = np.flatnonzero(tile == one), np.flatnonzero(tile == other)
+    for low in range(0, len(left), 512):
+        some = left[low : low + 512]
+        near = (vectors[some] @ vectors[right].T >= SIMILAR) & (some[:, None] != right)
+        a, b = np.nonzero(near)
+        root = _merged(root, some[a], right[b])
+        new = near & (earlier[some] @ earlier[right].T == 0)
+        n_links[some] += new @ copies[right]
+        if one != other:
+            n_links[right] += copies[some] @ new
     return pa.table({"node": nodes, "n_links": n_links, "root": nodes[root]})
 
 
+def tile_pairs(leaves: DataFrame) -> DataFrame:
+    """Deal ``leaves(leaf, node, ...)`` into groups (``leaf``, ``one``, ``other``) of two tiles each.
+
+    Any two vectors of a leaf meet in one group as members of its tiles, ``tile`` says which.
+    """
+    # There are no more leaves than the fitted sample allows, whatever the input.
+    tiles = leaves.groupBy("leaf").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
+    dealt = leaves.join(F.broadcast(tiles), "leaf").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+    met = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    return met.withColumn("one", F.least("tile", "with")).withColumn("other", F.greatest("tile", "with")).drop("with", "tiles")
+
+
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Rows (id, ``n_links``, ``component_id``), one per input row.
 
@@ -134,7 +171,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         forest = Forest(_matrix(sample.column("vector")), own.count())
         placed = own.select("node", "copies", "vector").mapInArrow(_place(forest), "node long, copies long, vector array<double>, leaves array<long>")
         leaves = placed.withColumn("leaf", F.explode("leaves"))
-        some = leaves.groupBy("leaf").applyInArrow(_compare, "node long, n_links long, root long")
+        some = tile_pairs(leaves).groupBy("leaf", "one", "other").applyInArrow(_compare, "node long, n_links long, root long")
         found = some if found is None else found.unionByName(some)
     if found is None:
         return none.withColumnRenamed("id", id_col)

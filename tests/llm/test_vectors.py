@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from geoenrich.llm import vectors as module
-from geoenrich.llm.vectors import near_duplicate_vectors
+from geoenrich.llm.vectors import Forest, near_duplicate_vectors, tile_pairs
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -67,5 +68,25 @@ def test_forest_finds_nearly_all_links(spark, monkeypatch):
     assert sum(x for x, _ in got.values()) >= 0.95 * sum(x for x, _ in want.values())
 
 
+def test_large_leaves_are_compared_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(module, "TILE_ROWS", 50)
+    rows = made_up(300)
+    assert result(spark, rows) == expected(rows, all_links(rows))
+    leaves = spark.range(1000).select(F.col("id").alias("node"), F.lit(5).cast("long").alias("leaf"))
+    sizes = [r["count"] for r in tile_pairs(leaves).groupBy("leaf", "one", "other").count().collect()]
+    assert len(sizes) == 20 * 21 / 2 and max(sizes) <= 3 * 50
+
+
+def test_splits_through_near_copies_save_comparisons():
+    """A third of the made-up vectors are unequal near copies of one."""
+    rng = np.random.default_rng(5)
+    v = rng.normal(size=(6000, 64))
+    v[:2000] = v[0] + rng.normal(size=(2000, 64)) * 0.2
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    _, leaf = Forest(v, 100_000).leaves(v)
+    sizes = np.unique(leaf, return_counts=True)[1].astype(float)
+    assert (sizes**2).sum() < module.TREES * len(v) ** 2 / 2
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
