@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that earlier documents hold; drop documents of which nothing is left."""
-    kept = remove_repeats(docs).where("n_removed = 0 or n_removed < n_words").select("doc_id", F.col("kept").alias("text"))
+    kept = remove_repeats(docs, layout=True).where("n_removed = 0 or n_removed < n_words").select("doc_id", F.col("kept").alias("text"))
     facts = small_or_shuffled(docs.drop("text", "n_chars"), 64)
     return kept.join(facts, "doc_id").withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 

@@ -9,6 +9,7 @@ exact repeats.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import compress
 
@@ -142,7 +143,20 @@ def _repeated(table: pa.Table) -> pa.Table:
     return _reply(table, flags)
 
 
-def _remove(buckets: int):
+def _laid_out(text: bytes, keep: list[bool]) -> bytes:
+    """The words to keep with the white space between them; round a cut, that with most line breaks stays."""
+    parts = re.split(rb"(\s+)", text)
+    spaces, words = ([b""] + parts[1::2], parts[::2]) if parts[0] else (parts[1::2], parts[2::2])
+    out, cut = [], []
+    for space, word, kept in zip(spaces, words, keep):
+        cut.append(space)
+        if kept:
+            out += [max(cut, key=lambda x: x.count(b"\n")), word]
+            cut = []
+    return b"".join(out)
+
+
+def _remove(buckets: int, layout: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -159,23 +173,27 @@ def _remove(buckets: int):
                 removed = counts - (kept[words.first[1:]] - kept[words.first[:-1]])
                 out = []
                 for i, text in enumerate(texts):
-                    parts = text.as_buffer().to_pybytes().split()
-                    if removed[i]:
-                        parts = compress(parts, keep[words.first[i] : words.first[i + 1]].tolist())
-                    out.append(b" ".join(parts))
+                    data, held = text.as_buffer().to_pybytes(), keep[words.first[i] : words.first[i + 1]].tolist()
+                    if layout:
+                        out.append(_laid_out(data, held) if removed[i] else data)
+                    else:
+                        out.append(b" ".join(compress(data.split(), held) if removed[i] else data.split()))
                 yield pa.record_batch({"id": ids, "n_words": counts, "n_removed": removed, "kept": pa.array(out, pa.binary()).cast(pa.string())})
 
     return run
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", layout: bool = False) -> DataFrame:
     """Remove every word inside a 13-word sequence that also begins in a document of smaller id.
 
     Returns one row per input row: the id, ``n_words``, ``n_removed`` and ``kept``, the words
-    left, joined by single spaces.  Words are runs without white space, unchanged.  Sequences
-    are judged on the input, not on what is left.  Null, empty and blank texts have no words;
-    texts of fewer than 13 words, and the first of several copies, stay whole.  Rows that
-    repeat an id don't remove words from each other.  Other columns are ignored.
+    left, joined by single spaces.  With ``layout``, texts that lose no word are returned as they
+    are (null ones as empty), and others keep the white space between the words left.  Words are
+    runs without white space, unchanged.  Sequences are judged on the input, not on what is left.
+
+    Null, empty and blank texts have no words; texts of fewer than 13 words, and the first of
+    several copies, stay whole.  Rows that repeat an id don't remove words from each other.
+    Other columns are ignored.
 
     Sequences are compared by 64-bit hashes.
     """
@@ -189,5 +207,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     hits = replies(packs.mapInArrow(_probe(buckets), DEALT_SQL), _hits, "hits")
     packs = packs.join(hits, "pack", "left")
     repeats = replies(packs.mapInArrow(_extend(buckets), DEALT_SQL), _repeated, "repeats")
-    rows = packs.join(repeats, "pack", "left").mapInArrow(_remove(buckets), "id long, n_words long, n_removed long, kept string")
+    rows = packs.join(repeats, "pack", "left").mapInArrow(_remove(buckets, layout), "id long, n_words long, n_removed long, kept string")
     return rows.withColumnRenamed("id", id_col)

@@ -10,6 +10,15 @@ import numpy as np
 import corpus_pipeline
 
 
+def test_cut_repeats_keeps_line_breaks(spark):
+    """Made-up documents, of which the second repeats a passage of the first."""
+    passage = " ".join(f"w{i}" for i in range(13))
+    texts = [f"  def f():\n\treturn  1\n\n{passage}\n", f" a\n\n  b {passage}\n\nc\td", f"{passage} e\n f", " \n"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert kept == {0: texts[0], 1: " a\n\n  b\n\nc\td", 2: "e\n f", 3: texts[3]}
+
+
 def test_packed_pieces_hold_the_token_ids(spark, small_dir):
     from tokenizers import Tokenizer
 
