@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from geoenrich.llm.benchmarks import find_benchmark_passages
 from geoenrich.llm.jaccard import jaccard_classes
+from geoenrich.llm.outliers import COUNTS, quality_verdicts
 from geoenrich.llm.packing import pack_documents
 from geoenrich.llm.quality import quality_scores
 from geoenrich.llm.repeats import remove_repeats
@@ -101,3 +102,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packed.select(
         "doc_id", "piece", "start", F.col("length").cast("long"), F.col("ids").alias("ids_crc32"), "sequence_id", F.col("offset").cast("long")
     )
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass fixed limits and resemble others of their language and source."""
+    return quality_verdicts(read(spark, folder, "documents")).select("doc_id", *COUNTS, "base_failed", "kept")
