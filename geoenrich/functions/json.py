@@ -91,12 +91,18 @@ def _is_number(t: Column) -> Column:
     return t.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | t.startswith("DECIMAL")
 
 
+_DECIMAL_TEXT = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\s*$"
+
+
 def as_coordinate(doc: Column, name: str) -> Column:
     """Read a coordinate the lenient way: number as is, numeric text parsed (``"NaN"`` is
     NaN), ``true``/``false`` as 1/0, and 0.0 for any other present value (null, other
-    text, array, object).  Null only when the name is absent."""
+    text such as ``"inf"``, array, object).  Null only when the name is absent."""
     v = field(doc, name)
-    return F.when(has_field(doc, name), F.coalesce(F.try_variant_get(v, "$", "double"), F.lit(0.0)))
+    value = F.coalesce(F.try_variant_get(v, "$", "double"), F.lit(0.0))
+    # Spark also reads words for infinity, hexadecimal numbers and Java's type letters.
+    other = (F.schema_of_variant(v) == "STRING") & ~F.try_variant_get(v, "$", "string").rlike(_DECIMAL_TEXT)
+    return F.when(has_field(doc, name), F.when(other, F.lit(0.0)).otherwise(value))
 
 
 def as_number(doc: Column, name: str) -> Column:
@@ -131,16 +137,39 @@ def as_text(v: Column) -> Column:
 def canonical_json(doc: Column) -> Column:
     """JSON text of an object with its top-level names sorted, for comparing records by
     content: field order and white space vanish, nested objects are sorted by the variant
-    encoding, and numbers are written by value (``1.0`` and ``1`` agree)."""
+    encoding, and numbers at any depth are written by value (``1.0``, ``1e0`` and ``1`` agree)."""
     names = F.array_sort(F.map_keys(doc))
     return F.to_json(F.map_from_arrays(names, F.transform(names, lambda k: _by_value(F.try_element_at(doc, k)))))
 
 
+# The parts of a JSON text: strings, numbers, and runs of anything else.
+_JSON_PARTS = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'
+
+
 def _by_value(v: Column) -> Column:
-    """A whole number as an integer, however it was written; any other value as it is."""
-    number, whole = F.try_variant_get(v, "$", "double"), F.try_variant_get(v, "$", "bigint")
-    fraction = F.schema_of_variant(v).isin(*_FLOAT_TYPES) & (number == whole) & (F.abs(number) < F.lit(2.0**53))
-    return F.when(fraction, whole.cast("variant")).otherwise(v)
+    """A value with all its numbers written alike; text, truth values and null stay as they are."""
+    parts = F.transform(F.regexp_extract_all(F.to_json(v), F.lit(_JSON_PARTS), F.lit(0)), lambda p: F.when(p.rlike("^[0-9-]"), _plain_number(p)).otherwise(p))
+    as_is = v.isNull() | F.schema_of_variant(v).isin("STRING", "BOOLEAN", "VOID")
+    return F.when(as_is, v).otherwise(F.coalesce(F.try_parse_json(F.array_join(parts, "")), v))
+
+
+def _plain_number(text: Column) -> Column:
+    """A JSON number without needless zeros or exponent, worked out on its digits so that none is lost."""
+    whole, fraction = F.regexp_extract(text, r"^-?([0-9]+)", 1), F.regexp_extract(text, r"\.([0-9]+)", 1)
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]\+?(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    written = F.concat(whole, fraction)
+    digits = F.regexp_replace(written, "0+$", "")
+    # The value is ``digits`` times ten to the power of ``zeros``.
+    zeros = exponent - F.char_length(fraction) + F.char_length(written) - F.char_length(digits)
+    digits = F.regexp_replace(digits, "^0+", "")
+    padded = F.concat(F.expr("repeat('0', 40)"), digits)
+    decimal = F.regexp_replace(F.concat(F.substr(padded, F.lit(1), F.char_length(padded) + zeros), F.lit("."), F.right(padded, -zeros)), r"^0+(?=[0-9])", "")
+    size = (
+        F.when(zeros.between(0, 30), F.concat(digits, F.substr(F.lit("0" * 30), F.lit(1), zeros)))
+        .when(zeros.between(-30, -1), decimal)
+        .otherwise(F.concat(digits, F.lit("E"), zeros.cast("string")))
+    )
+    return F.when(digits == "", "0").otherwise(F.concat(F.when(text.startswith("-"), "-").otherwise(""), size))
 
 
 def variant_string(c: Column) -> Column:

@@ -159,6 +159,14 @@ def read_versioned(spark: SparkSession, path: str, schema: T.StructType, partiti
     return rows.join(F.broadcast(latest), [partition_col, "attempt"], "left_semi").drop("attempt")
 
 
+def _next_versions(spark: SparkSession, path: str, schema: T.StructType, rows: DataFrame, partition_col: str) -> DataFrame:
+    """The partitions that ``rows`` lie in, with the number of their next version."""
+    latest = _latest_attempts(spark, path, schema, partition_col).select(partition_col, VERSION)
+    return rows.select(partition_col).distinct().join(latest, partition_col, "left").select(
+        partition_col, (F.coalesce(F.col(VERSION), F.lit(-1)) + 1).cast("long").alias(VERSION)
+    ).checkpoint(eager=True)
+
+
 def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, key: list[str], partition_col: str, processed: DataFrame | None = None) -> None:
     """Upsert ``updates`` into the versioned table at ``path``: every key present in
     ``updates`` keeps only its rows from ``updates``; keys absent from it keep their
@@ -170,16 +178,29 @@ def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, key: list[s
     """
     schema = updates.schema
     keys = (updates if processed is None else processed).select(*dict.fromkeys([*key, partition_col])).distinct()
-    latest = _latest_attempts(spark, path, schema, partition_col).select(partition_col, VERSION)
-    touched = keys.select(partition_col).distinct().join(latest, partition_col, "left").select(
-        partition_col, (F.coalesce(F.col(VERSION), F.lit(-1)) + 1).cast("long").alias(VERSION)
-    ).checkpoint(eager=True)
+    touched = _next_versions(spark, path, schema, keys, partition_col)
     current = read_versioned(spark, path, schema, partition_col).join(F.broadcast(touched), partition_col, "left_semi")
     kept = current.join(keys.select(*key), key, "left_anti")
     attempt = _write_attempt(kept.unionByName(updates), path, partition_col)
     _mark_attempt(touched, path, attempt, "append")
 
 
+def change_rows(spark: SparkSession, path: str, added: DataFrame, withdrawn: DataFrame, key: list[str], partition_col: str) -> None:
+    """Take the rows named by ``withdrawn`` out of the versioned table at ``path`` and put ``added`` in.
+
+    ``key`` names a row.  Rows that are already gone or already there are left as they are, so the
+    same changes can be applied again after a failure.  Only partitions that hold changes get a new
+    version.  One change may run on a table at a time.
+    """
+    columns = [*key, partition_col]
+    keys = added.select(*columns).unionByName(withdrawn.select(*columns))
+    touched = _next_versions(spark, path, added.schema, keys, partition_col)
+    current = read_versioned(spark, path, added.schema, partition_col).join(F.broadcast(touched), partition_col, "left_semi")
+    # What is added replaces an equal row, if there is one.
+    kept = current.join(keys, columns, "left_anti")
+    _mark_attempt(touched, path, _write_attempt(kept.unionByName(added), path, partition_col), "append")
+
+
 def _latest_version(spark: SparkSession, path: str):
     """``(version, attempt)`` of the latest committed version, or None."""
     try:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 CAPITALISED = ["Id", "Name", "Country", "City", "Address", "Latitude", "Longitude"]
@@ -43,11 +44,8 @@ def coordinate(doc, name):
         return 1.0 if v else 0.0
     if isinstance(v, (int, float)):
         return float(v)
-    if isinstance(v, str):
-        try:
-            return float(v.strip())
-        except ValueError:
-            return 0.0
+    if isinstance(v, str) and re.fullmatch(r"\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)\s*", v, re.ASCII):
+        return float(v)
     return 0.0
 
 
