@@ -75,6 +75,17 @@ def write_batch_once(df: DataFrame, path: str, batch_id, partition_by: list[str]
     return f"{path}/batch={batch_id}/attempt={done}"
 
 
+def read_batch(spark: SparkSession, path: str, batch_id, schema: T.StructType) -> DataFrame | None:
+    """The rows of one committed batch, found without listing the others; None before its commit."""
+    attempt = committed_attempt(spark, path, batch_id)
+    return None if attempt is None else spark.read.schema(schema).parquet(f"{path}/batch={batch_id}/attempt={attempt}")
+
+
+def committed_batches(spark: SparkSession, path: str) -> int:
+    """How many batches of a batch folder are committed."""
+    return _commits(spark, path).count()
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The rows of every committed batch, with its ``batch`` id (as text).
 

@@ -23,6 +23,9 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
+# Quarantined messages as the topic had them, with the reason for which they were turned away.
+QUARANTINE_SCHEMA = T.StructType([T.StructField("kpartition", T.LongType()), *TOPIC_SCHEMA.fields[1:], T.StructField("old_reason", T.StringType())])
+
 WEATHER_DAILY_SCHEMA = T.StructType(
     [
         T.StructField("lng", T.DoubleType()),
@@ -78,6 +81,10 @@ def read_hotel_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_topic(spark, table_path(sf_dir, "hotel_feed"))
 
 
+def read_weather_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spread(spark.read.schema(QUARANTINE_SCHEMA).parquet(table_path(sf_dir, "weather_quarantine")))
+
+
 def read_weather_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(spark.read.schema(WEATHER_DAILY_SCHEMA).parquet(table_path(sf_dir, "weather_daily")))
 
