@@ -212,6 +212,24 @@ def change_rows(spark: SparkSession, path: str, added: DataFrame, withdrawn: Dat
     _mark_attempt(touched, path, _write_attempt(kept.unionByName(added), path, partition_col), "append")
 
 
+def replace_versioned(df: DataFrame, path: str, partition_col: str) -> None:
+    """Make ``df`` all there is in the versioned table at ``path``, new or not.
+
+    Every partition, old or new, gets its next version with one marker: readers see the table
+    before or after the change.  A partition's rows go to as few files as their size allows.
+    """
+    spark = df.sparkSession
+    attempt = _write_attempt(df.hint("rebalance", partition_col), path, partition_col)
+    written = spark.read.schema(df.schema).parquet(f"{path}/attempt={attempt}").select(partition_col).distinct()
+    try:
+        known = _latest_attempts(spark, path, df.schema, partition_col).select(partition_col)
+    except AnalysisException:  # a new table
+        versions = written.withColumn(VERSION, F.lit(0).cast("long"))
+    else:
+        versions = _next_versions(spark, path, df.schema, written.unionByName(known), partition_col)
+    _mark_attempt(versions, path, attempt, "append")
+
+
 def _latest_version(spark: SparkSession, path: str):
     """``(version, attempt)`` of the latest committed version, or None."""
     try:
