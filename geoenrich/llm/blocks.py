@@ -8,6 +8,8 @@ only costs the tasks it ran.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import uuid
 
 import numpy as np
@@ -17,6 +19,12 @@ from pyspark.sql import functions as F
 
 from geoenrich.session import run_dir
 
+# Python workers live on between tasks.  Blocks of a megabyte or more are mapped by themselves, so
+# that the arrays of one task go back to the machine when they are freed, not to a pool.
+MMAP_THRESHOLD = -3
+if sys.platform == "linux" and hasattr(ctypes.CDLL(None), "mallopt"):
+    ctypes.CDLL(None).mallopt(MMAP_THRESHOLD, 1 << 20)
+
 # One bucket's arrays must fit a Python worker several times over.
 ITEMS_PER_BUCKET = 3_000_000
 BYTES_PER_WORD = 6
