@@ -23,7 +23,7 @@ def feed(spark, payloads, keys=None, partition=0, start=100):
 def weather_payload(lat, lng, **extra):
     import json
 
-    doc = {"lng": lng, "lat": lat, "avg_tmpr_f": 84.3, "avg_tmpr_c": 29.1, "wthr_date": "2017-08-03", "year": 2017, "month": 3, "day": 8}
+    doc = {"lng": lng, "lat": lat, "avg_tmpr_f": 71.6, "avg_tmpr_c": 22.0, "wthr_date": "2017-04-09", "year": 2017, "month": 9, "day": 4}
     doc.update(extra)
     return json.dumps(doc)
 
@@ -37,8 +37,8 @@ def hotel_payload(hotel_id, geohash, **extra):
         "Country": "FR",
         "City": "Paris",
         "Address": "1 Rue Exemple",
-        "Latitude": "48.8710709",
-        "Longitude": "2.3013119",
+        "Latitude": "48.8702",
+        "Longitude": "2.3021",
         "geohash": geohash,
     }
     doc.update(extra)

@@ -12,14 +12,14 @@ from geoenrich.functions.geohash import cell_text, cell_xy, geohash, is_cell
 from . import bruteforce as B
 
 VECTORS = [
-    (48.8710709, 2.3013119, "u09wh"),
+    (48.8702, 2.3021, "u09wh"),
     (0.0, 0.0, "s0000"),
     (-1e-20, -1e-20, "7zzzz"),
     (90.0, 180.0, "zzzzz"),
     (-90.0, -180.0, "00000"),
-    (22.4782, -105.533, "9euzy"),
-    (27.4782, -105.533, "9suuq"),
-    (32.4782, -105.533, "9tuby"),
+    (22.4791, -105.5412, "9euzy"),
+    (27.4791, -105.5412, "9suuq"),
+    (32.4791, -105.5412, "9tuby"),
 ]
 
 
@@ -76,7 +76,7 @@ def test_random_points_match_bisection(spark, pts):
 
 
 def test_prefix_names_enclosing_cell(spark):
-    pts = [(48.8710709, 2.3013119), (-33.9, 151.2)]
+    pts = [(48.8702, 2.3021), (-33.9, 151.2)]
     fine = spark_geohash(spark, pts, 5)
     coarse = spark_geohash(spark, pts, 3)
     assert [f[:3] for f in fine] == coarse

@@ -30,10 +30,10 @@ def matches(spark, readings, index):
 
 
 def test_one_hotel_is_filed_under_three_keys(spark):
-    entries = prefix_expand(H.distinct_hotels(feed(spark, [hotel_payload("3427383902209", "u09wh")])))
+    entries = prefix_expand(H.distinct_hotels(feed(spark, [hotel_payload("4100000000017", "u09wh")])))
     got = sorted((r.prefix, r.prefix_len, r.id, r.name) for r in entries.collect())
-    name = "Hotel 3427383902209"
-    assert got == [("u09", 3, "3427383902209", name), ("u09w", 4, "3427383902209", name), ("u09wh", 5, "3427383902209", name)]
+    name = "Hotel 4100000000017"
+    assert got == [("u09", 3, "4100000000017", name), ("u09w", 4, "4100000000017", name), ("u09wh", 5, "4100000000017", name)]
 
 
 def test_neighbouring_hotels_share_only_the_short_bucket(spark):
@@ -46,7 +46,7 @@ def test_neighbouring_hotels_share_only_the_short_bucket(spark):
 
 def test_precision_falls_back_from_five_to_three(spark):
     index = build_index(spark, [hotel_payload("A", "9euzy"), hotel_payload("B", "9suu0"), hotel_payload("C", "9tu11")])
-    got = matches(spark, [(22.4782, -105.533), (27.4782, -105.533), (32.4782, -105.533)], index)
+    got = matches(spark, [(22.4791, -105.5412), (27.4791, -105.5412), (32.4791, -105.5412)], index)
     assert got == Counter({("w1", "A", 5): 1, ("w2", "B", 4): 1, ("w3", "C", 3): 1})
 
 
@@ -62,7 +62,7 @@ def fanout_hotels():
     ]
 
 
-FANOUT_READINGS = [(48.8710709, 2.3013119), (48.87, 2.33), (48.95, 2.2), (48.5, 2.0), (0.0, 0.0)]
+FANOUT_READINGS = [(48.8702, 2.3021), (48.87, 2.33), (48.95, 2.2), (48.5, 2.0), (0.0, 0.0)]
 
 FANOUT_EXPECTED = Counter(
     {("w1", "A", 5): 1, ("w1", "B", 5): 1, ("w2", "C", 5): 1}
@@ -101,12 +101,12 @@ def test_empty_hotel_topic_matches_nothing(spark):
 def test_upper_case_geohash_is_indexed_but_never_matches(spark):
     index = build_index(spark, [hotel_payload("U", "U09WH")])
     assert {r.prefix for r in index.entries.collect()} == {"U09WH", "U09W", "U09"}
-    assert matches(spark, [(48.8710709, 2.3013119)], index) == Counter()
+    assert matches(spark, [(48.8702, 2.3021)], index) == Counter()
 
 
 def test_repeated_reading_repeats_its_output_but_redelivery_does_not(spark):
     index = build_index(spark, [hotel_payload("A", "u09wh")])
-    p = weather_payload(48.8710709, 2.3013119)
+    p = weather_payload(48.8702, 2.3021)
     rows = feed(spark, [p, p], keys=["s", "s"])
     redelivered = rows.unionByName(rows.where(F.col("koffset") == 100))
     out = fanout(longest_prefix(W.messages(redelivered), index), index, ("id",))
@@ -128,7 +128,7 @@ def test_forecast_record_keeps_nulls_extra_fields_and_key(spark):
     from geoenrich.plans.common import envelope_messages, forecast_value
 
     index = build_index(spark, ['{"Id":"H1","geohash":"u09wh","Stars":4,"Tags":["a"]}'])
-    rows = feed(spark, ['{"lat":48.8710709,"lng":"2.3013119","geohash":"old","station":{"b":1,"a":2}}'], keys=[None])
+    rows = feed(spark, ['{"lat":48.8702,"lng":"2.3021","geohash":"old","station":{"b":1,"a":2}}'], keys=[None])
     msgs = envelope_messages(rows)
     out = fanout(longest_prefix(msgs, index), index, ("id", "hotel_json", "hotel_fields"))
     (r,) = out.select(
@@ -137,7 +137,7 @@ def test_forecast_record_keeps_nulls_extra_fields_and_key(spark):
     value = json.loads(r.v)
     assert r.msg_key is None
     assert set(value) == {"weather", "hotel", "precision"} and value["precision"] == 5
-    assert value["weather"] == {"lat": 48.8710709, "lng": "2.3013119", "geohash": "u09wh", "station": {"a": 2, "b": 1}}
+    assert value["weather"] == {"lat": 48.8702, "lng": "2.3021", "geohash": "u09wh", "station": {"a": 2, "b": 1}}
     assert value["hotel"] == {
         "id": "H1", "name": None, "country": None, "city": None, "address": None,
         "latitude": None, "longitude": None, "geohash": "u09wh", "Stars": 4, "Tags": ["a"],

@@ -29,11 +29,11 @@ def test_invalid_payloads_do_not_decode(spark):
 
 
 def test_valid_reading_fields(spark):
-    (r,) = decoded(spark, [weather_payload(22.4782, -105.533)])
+    (r,) = decoded(spark, [weather_payload(22.4791, -105.5412)])
     assert r.decoded and r.reason is None
-    assert (r.lat, r.lng, r.avg_tmpr_f, r.avg_tmpr_c) == (22.4782, -105.533, 84.3, 29.1)
+    assert (r.lat, r.lng, r.avg_tmpr_f, r.avg_tmpr_c) == (22.4791, -105.5412, 71.6, 22.0)
     # month and day are passed through, never recomputed from the date
-    assert (r.wthr_date, r.year, r.month, r.day) == ("2017-08-03", 2017, 3, 8)
+    assert (r.wthr_date, r.year, r.month, r.day) == ("2017-04-09", 2017, 9, 4)
 
 
 def test_coordinate_coercions(spark):
@@ -41,7 +41,7 @@ def test_coordinate_coercions(spark):
         '{"lat":0,"lng":0} x',
         '{"lat":50,"lat":0,"lng":0}',
         '{"lng":0}',
-        '{"lat":"22.4782","lng":"-105.533"}',
+        '{"lat":"22.4791","lng":"-105.5412"}',
         '{"lat":null,"lng":"abc"}',
         '{"lat":91,"lng":0}',
         '{"lat":"NaN","lng":0}',
@@ -53,7 +53,7 @@ def test_coordinate_coercions(spark):
     assert got[0] == (None, 0.0, 0.0)
     assert got[1] == (None, 0.0, 0.0)
     assert got[2][0] == "missing_coordinate"
-    assert got[3] == (None, 22.4782, -105.533)
+    assert got[3] == (None, 22.4791, -105.5412)
     assert got[4] == (None, 0.0, 0.0)
     assert got[5][0] == "out_of_range"
     assert got[6][0] == "out_of_range" and math.isnan(got[6][1])
@@ -80,10 +80,10 @@ def test_enriched_geohash_replaces_old_one_and_keeps_other_fields(spark):
 
 
 def test_numeric_string_coordinates_stay_strings_in_output(spark):
-    rows = W.readings(feed(spark, ['{"lat":"22.4782","lng":"-105.533"}']))
+    rows = W.readings(feed(spark, ['{"lat":"22.4791","lng":"-105.5412"}']))
     (r,) = rows.select("geohash", W.weather_json(F.col("doc"), F.col("geohash")).alias("j")).collect()
     assert r.geohash == "9euzy"
-    assert json.loads(r.j) == {"lat": "22.4782", "lng": "-105.533", "geohash": "9euzy"}
+    assert json.loads(r.j) == {"lat": "22.4791", "lng": "-105.5412", "geohash": "9euzy"}
 
 
 def hotel_rows(spark, payloads):
@@ -97,12 +97,12 @@ def test_hotel_reject_reasons(spark):
 
 
 def test_hotel_rename_overwrites_lower_case_names(spark):
-    norm = H.normalise(feed(spark, ['{"id":"7","geohash":"u09wh","Stars":4}', hotel_payload("3427383902209", "u09wh")]))
+    norm = H.normalise(feed(spark, ['{"id":"7","geohash":"u09wh","Stars":4}', hotel_payload("4100000000017", "u09wh")]))
     rows = norm.orderBy("koffset").collect()
     assert [rows[0][c] for c in H.NORMALISED_FIELDS] == [None] * 7
     assert rows[0].geohash == "u09wh" and rows[0].extra_fields == 1
-    assert rows[1].id == "3427383902209" and rows[1].extra_fields == 0
-    assert rows[1].latitude == "48.8710709"
+    assert rows[1].id == "4100000000017" and rows[1].extra_fields == 0
+    assert rows[1].latitude == "48.8702"
 
 
 def test_hotel_raw_text_keeps_blanks_and_unicode(spark):
