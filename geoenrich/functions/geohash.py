@@ -91,11 +91,17 @@ def is_cell(g: Column, precision: int = 5) -> Column:
 
 def cell_xy(g: Column) -> tuple[Column, Column]:
     """Integer cell indexes ``(x, y)`` of a valid 5-character geohash (see ``is_cell``)."""
-    code = F.conv(F.translate(g, GEOHASH_ALPHABET, _CONV_DIGITS), 32, 10).cast("long")
-    # 25 bits: longitude bits sit at even positions, latitude bits at odd ones.
-    x = _compact(code)
-    y = _compact(F.shiftright(code, 1))
-    return x, y
+    return code_xy(cell_code(g))
+
+
+def cell_code(g: Column) -> Column:
+    """The 25-bit code of a valid 5-character geohash."""
+    return F.conv(F.translate(g, GEOHASH_ALPHABET, _CONV_DIGITS), 32, 10).cast("long")
+
+
+def code_xy(code: Column) -> tuple[Column, Column]:
+    """Cell indexes of a 25-bit code: longitude bits sit at even positions, latitude bits at odd ones."""
+    return _compact(code), _compact(F.shiftright(code, 1))
 
 
 def cell_text(x: Column, y: Column) -> Column:
