@@ -47,8 +47,10 @@ NUMERATOR, DENOMINATOR = 3, 4
 COUNTERS = 1 << 22
 COUNTERS_PER_ROW = 1 << 12
 COMMON_LEAST = 12
-# Up to so many sets of a hub, comparing them in pairs moves less data than their differences from it.
-FEW = 8
+# Bits of a sketch, as 64-bit numbers.
+SKETCH = 16
+# Sets of a hub meet in pairs while that takes no more sketch comparisons than this per set.
+COMPARED_PER_SET = 1024
 SALT = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -301,40 +303,46 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.table({"hub": pairs[0], "node": pairs[1]})
 
 
+def sketches(hashes: np.ndarray, first: np.ndarray) -> pa.ListArray:
+    """Odd sketches: each shingle of a set flips one bit, chosen by its hash.
+
+    A shingle that only one of two sets has changes at most one bit, so sketches never
+    differ in more bits than their sets do in shingles.
+    """
+    n, width = len(first) - 1, SKETCH * 64
+    out = np.zeros((n, SKETCH), np.int64)
+    bit = (mix(hashes + SALT) >> np.uint64(32)).astype(np.int64) % width
+    for low in range(0, n, 1024):
+        high = min(low + 1024, n)
+        mine = slice(first[low], first[high])
+        owner = np.repeat(np.arange(high - low), np.diff(first[low : high + 1]))
+        flips = np.bincount(owner * width + bit[mine], minlength=(high - low) * width) & 1
+        out[low:high] = np.packbits(flips.astype(np.uint8)).view(np.int64).reshape(-1, SKETCH)
+    return pa.ListArray.from_arrays(np.arange(0, (n + 1) * SKETCH, SKETCH, dtype=np.int32), out.ravel())
+
+
+def _may_link() -> str:
+    """Condition that linked sets ``x`` and ``y`` (with ``size`` and ``sketch``) always meet and others rarely do."""
+    bits = " + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH))
+    least = f"greatest(abs(x.size - y.size), {bits})"
+    return f"{DENOMINATOR + NUMERATOR} * {least} <= {DENOMINATOR - NUMERATOR} * (x.size + y.size)"
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             hashes, first = shingle_sets(part.column("text"))
             sizes = np.diff(first)
-            yield pa.record_batch({"id": part.column("id"), "n_shingles": sizes, "node": pa.array(set_ids(hashes, first), mask=sizes == 0)})
-
+            node = pa.array(set_ids(hashes, first), mask=sizes == 0)
+            yield pa.record_batch({"id": part.column("id"), "n_shingles": sizes, "node": node, "sketch": sketches(hashes, first)})
 
-def _hold(whole: bool):
-    """The sets themselves, or half of their feature domain with half of each hash."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                hashes, first = shingle_sets(part.column("text"))
-                held = [hashes[a:b] for a, b in zip(first[:-1], first[1:])]
-                if not whole:
-                    held = [(x[x & np.uint64(1) == 0] >> np.uint64(32)).astype(np.uint32) for x in held]
-                held = pa.array([x.tobytes() for x in held], pa.binary())
-                yield pa.record_batch({"node": set_ids(hashes, first), "size": np.diff(first), "shingles": held})
-
-    return run
-
-
-def _screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop pairs that differ, in half of the feature domain, by more than linked sets do in all of it."""
+def _hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        total = batch.column("x_size").to_numpy() + batch.column("y_size").to_numpy()
-        most = total * (DENOMINATOR - NUMERATOR) // (DENOMINATOR + NUMERATOR)
-        keep = np.zeros(len(batch), bool)
-        for i, (x, y) in enumerate(zip(batch.column("x"), batch.column("y"))):
-            both = np.sort(np.frombuffer(x.as_py() + y.as_py(), np.uint32))
-            keep[i] = len(both) - 2 * np.count_nonzero(both[1:] == both[:-1]) <= most[i]
-        yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).filter(pa.array(keep))
+        for part in slices(batch, "text"):
+            hashes, first = shingle_sets(part.column("text"))
+            held = pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
+            yield pa.record_batch({"node": set_ids(hashes, first), "shingles": held})
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -389,7 +397,7 @@ def _differences(levels: np.ndarray):
 def _through_hubs(pairs: DataFrame, held: DataFrame, levels: np.ndarray) -> DataFrame:
     """Pairs of sets with the same hub that may be linked though not both linked with the hub."""
     schema = "hub long, node long, component long, excess long, far boolean, partner_far boolean, shingle long, left long"
-    rows = stored(_with_sets(pairs.drop("n"), held).mapInArrow(_differences(levels), schema), "jaccard")
+    rows = stored(_with_sets(pairs, held).mapInArrow(_differences(levels), schema), "jaccard")
     x, y = rows.where("far").alias("x"), rows.alias("y")
     meet = "x.hub = y.hub and x.shingle = y.shingle and x.partner_far = y.far and y.partner_far and x.component != y.component"
     enough = "14 * least(x.left, y.left) >= x.excess + y.excess and (not y.far or x.node < y.node)"
@@ -407,59 +415,85 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Equal sets are one node throughout, so copies are never compared with each other.  Sets
     that share a signature are first compared with one of them, their hub.  Where that leaves
-    them in several components, they are matched by how they differ from the hub, which
+    them in several components, those of different components are compared by sketches.  A
+    hub with too many of them for that has them matched by how they differ from it, which
     keeps a large group of near copies from being paired up.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     levels, common = shingle_levels(docs)
     buckets = bucket_count(docs, "text", 0.9)
-    described = stored(docs.mapInArrow(_describe, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, node long"), "jaccard")
+    described = stored(docs.mapInArrow(_describe, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, node long, sketch array<long>"), "jaccard")
     blocks = docs.mapInArrow(_sign_blocks(levels, common, buckets), "bucket int, sets binary, typical binary, counts binary, signatures binary")
     shared = stored(blocks.groupBy("bucket").applyInArrow(_shared, "hub long, node long").distinct(), "jaccard")
+    hubs = shared.select("hub").distinct()
+    grouped = shared.unionByName(hubs.withColumn("node", F.col("hub")))
+    facts = described.join(grouped.select("node").distinct(), "node", "left_semi").groupBy("node")
+    facts = facts.agg(F.any_value("n_shingles").alias("size"), F.any_value("sketch").alias("sketch"))
+    members = stored(grouped.join(facts, "node"), "jaccard")
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "jaccard")
-        halves = _held_sets(docs, described, pairs, whole=False)
-        near = stored(_with_sets(pairs, halves).mapInArrow(_screen, "a long, b long"), "jaccard")
-        return stored(_with_sets(near, _held_sets(docs, described, near, whole=True)).mapInArrow(_compare, "a long, b long"), "jaccard")
-
-    links = verified(shared.select(F.col("hub").alias("a"), F.col("node").alias("b")))
-    apart = _apart(shared, components(links))
-    many = apart.where(F.col("n") > FEW)
-    rest = _through_hubs(many, _held_sets(docs, described, many, whole=True), levels)
-    links = links.unionByName(verified(rest.unionByName(_in_pairs(apart.where(F.col("n") <= FEW)))))
-    found = components(links)
-    classed = described.join(found, "node", "left").withColumn("class", F.coalesce("component", "node"))
-    smallest = classed.where("class is not null").groupBy("class").agg(F.min("id").alias("component_id"))
-    return classed.join(smallest, "class", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
+        return stored(_with_sets(pairs, _held_sets(docs, described, pairs)).mapInArrow(_compare, "a long, b long"), "jaccard")
+
+    x, y = members.where("node = hub").alias("x"), members.where("node != hub").alias("y")
+    links = verified(x.join(y, F.expr(f"x.hub = y.hub and {_may_link()}")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+    apart = _apart(members.where("node != hub"), components(links))
+    many = apart.where("not few").select(F.col("hub").alias("a"), F.col("node").alias("b"), "component")
+    rest = _in_pairs(apart.where("few"))
+    if not many.isEmpty():
+        rest = rest.unionByName(_through_hubs(many, _held_sets(docs, described, many), levels))
+    return _classed(described, components(links.unionByName(verified(rest)))).withColumnRenamed("id", id_col)
+
+
+def _classed(described: DataFrame, found: DataFrame) -> DataFrame:
+    """Each document with the smallest id of its component; copies are aggregated before anything is joined."""
+    nodes = described.where("node is not null").groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    nodes = stored(nodes.join(found, "node", "left").where("copies > 1 or component is not null"), "jaccard")
+    nodes = nodes.select("node", "first", F.coalesce("component", "node").alias("class"))
+    smallest = stored(nodes.groupBy("class").agg(F.min("first").alias("component_id")), "jaccard")
+    placed = stored(nodes.join(small_or_shuffled(smallest, 16), "class").select("node", "component_id"), "jaccard")
+    return described.join(small_or_shuffled(placed, 16), "node", "left").select(
+        "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
 
 
-def _held_sets(docs: DataFrame, described: DataFrame, pairs: DataFrame, whole: bool) -> DataFrame:
+def _held_sets(docs: DataFrame, described: DataFrame, pairs: DataFrame) -> DataFrame:
     """Shingles of the sets in the given pairs, from one document for each."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     wanted = described.join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
     wanted = stored(wanted.select("id").distinct(), "jaccard")
     texts = docs.join(small_or_shuffled(wanted, 16), "id").select("text")
-    return stored(texts.mapInArrow(_hold(whole), "node long, size long, shingles binary"), "jaccard")
+    return stored(texts.mapInArrow(_hold, "node long, shingles binary"), "jaccard")
 
 
 def _with_sets(pairs: DataFrame, held: DataFrame) -> DataFrame:
     for key, side in (("b", "y"), ("a", "x")):
-        pairs = pairs.join(held.select(F.col("node").alias(key), F.col("shingles").alias(side), F.col("size").alias(f"{side}_size")), key)
+        pairs = pairs.join(held.select(F.col("node").alias(key), F.col("shingles").alias(side)), key)
     return pairs
 
 
-def _apart(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """Hubs and their sets, with components and the number of sets, where a hub's sets lie in several components."""
-    placed = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    spans = placed.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    placed = placed.join(spans.where("low != high"), "hub")
-    return stored(placed.select(F.col("hub").alias("a"), F.col("node").alias("b"), "component", "n"), "jaccard")
+def _apart(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Sets of hubs whose sets lie in several components.
+
+    ``widest`` is the hub's component with most sets; ``few`` tells whether the sets of
+    different components can meet in pairs.
+    """
+    placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = placed.groupBy("hub", "component").agg(F.count("*").alias("n"))
+    spans = sizes.groupBy("hub").agg(
+        F.max_by("component", F.struct("n", "component")).alias("widest"),
+        (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n")) <= 2 * COMPARED_PER_SET * F.sum("n")).alias("few"),
+        F.count("*").alias("components"),
+    )
+    return stored(placed.join(spans.where("components > 1").drop("components"), "hub"), "jaccard")
+
 
+def _in_pairs(apart: DataFrame) -> DataFrame:
+    """Pairs of sets of one hub in different components whose sketches let them be linked.
 
-def _in_pairs(few: DataFrame) -> DataFrame:
-    """Pairs of sets of one hub in different components, for hubs of few sets."""
-    x, y = few.alias("x"), few.alias("y")
-    return x.join(y, F.expr("x.a = y.a and x.b < y.b and x.component != y.component")).select(F.col("x.b").alias("a"), F.col("y.b").alias("b"))
+    One set of each pair lies outside the widest component, so the join never tries many more
+    pairs than there are between components.
+    """
+    x, y = apart.where("component != widest").alias("x"), apart.alias("y")
+    once = "x.component != y.component and (y.component = y.widest or x.node < y.node)"
+    return x.join(y, F.expr(f"x.hub = y.hub and {once} and {_may_link()}")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))

@@ -6,8 +6,10 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from geoenrich.llm import jaccard
 from geoenrich.llm.jaccard import jaccard_classes
 
 
@@ -66,8 +68,9 @@ def made_up_rows(seed=5):
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("seed", [5, 6])
-def test_made_up_texts(spark, seed):
+@pytest.mark.parametrize("seed, compared", [(5, jaccard.COMPARED_PER_SET), (6, jaccard.COMPARED_PER_SET), (5, 1), (6, 0)])
+def test_made_up_texts(spark, monkeypatch, seed, compared):
+    monkeypatch.setattr(jaccard, "COMPARED_PER_SET", compared)
     rows = made_up_rows(seed)
     docs = spark.createDataFrame([(i, t, "x", i) for i, t in rows], "doc_id long, text string, node string, component long")
     assert found(jaccard_classes(docs.repartition(3))) == all_pairs(rows)
@@ -78,5 +81,15 @@ def test_corpus_sample(spark, small_dir):
     assert found(jaccard_classes(docs)) == all_pairs([(r.doc_id, r.text) for r in docs.collect()])
 
 
+def test_sketches_differ_in_no_more_bits_than_sets():
+    rng = np.random.default_rng(3)
+    sets = [rng.integers(0, 1 << 63, n).astype(np.uint64) for n in (0, 1, 40, 300, 5000)]
+    sets += [np.concatenate([x[n:], sets[3][:n]]) for x in sets for n in (1, 20)]
+    ends = np.cumsum([0, *map(len, sets)])
+    made = [np.array(x, np.int64).view(np.uint8) for x in jaccard.sketches(np.concatenate(sets), ends).to_pylist()]
+    for (a, x), (b, y) in combinations(zip(sets, made), 2):
+        assert np.unpackbits(x ^ y).sum() <= len(np.setxor1d(a, b))
+
+
 def test_empty_table(spark):
     assert jaccard_classes(spark.createDataFrame([], "doc_id long, text string")).collect() == []
