@@ -337,12 +337,44 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"id": part.column("id"), "n_shingles": sizes, "node": node, "sketch": sketches(hashes, first)})
 
 
-def _hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def wide_sketch(hashes: np.ndarray) -> bytes:
+    """An odd sketch that grows with its set: four to eight bits a shingle, a power of two in all."""
+    width = max(1024, 1 << (4 * len(hashes) - 1).bit_length()) if len(hashes) else 1024
+    bit = (mix(hashes + SALT) >> np.uint64(16)) % np.uint64(width)
+    return np.packbits((np.bincount(bit.astype(np.int64), minlength=width) & 1).astype(np.uint8)).tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """Shingles in which the sets of two wide sketches differ at least; the wider one is folded."""
+    if len(x) < len(y):
+        x, y = y, x
+    bits = int.from_bytes(x)
+    for half in (len(x) * 4 >> i for i in range((len(x) // len(y)).bit_length() - 1)):
+        bits = bits >> half ^ bits & (1 << half) - 1
+    return (bits ^ int.from_bytes(y)).bit_count()
+
+
+def _hold(whole: bool):
+    """The sets themselves, or their wide sketches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                hashes, first = shingle_sets(part.column("text"))
+                held = [hashes[a:b].tobytes() if whole else wide_sketch(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
+                yield pa.record_batch({"node": set_ids(hashes, first), "size": np.diff(first), "shingles": pa.array(held, pa.binary())})
+
+    return run
+
+
+def _screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop pairs whose wide sketches show more differences than linked sets have."""
     for batch in batches:
-        for part in slices(batch, "text"):
-            hashes, first = shingle_sets(part.column("text"))
-            held = pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
-            yield pa.record_batch({"node": set_ids(hashes, first), "shingles": held})
+        total = batch.column("x_size").to_numpy() + batch.column("y_size").to_numpy()
+        most = total * (DENOMINATOR - NUMERATOR) // (DENOMINATOR + NUMERATOR)
+        pairs = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())
+        keep = np.array([least_difference(x, y) for x, y in pairs], np.int64) <= most
+        yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).filter(pa.array(keep))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -433,7 +465,9 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "jaccard")
-        return stored(_with_sets(pairs, _held_sets(docs, described, pairs)).mapInArrow(_compare, "a long, b long"), "jaccard")
+        sketched = _with_sets(pairs, _held_sets(docs, described, pairs, whole=False))
+        near = stored(sketched.mapInArrow(_screen, "a long, b long"), "jaccard")
+        return stored(_with_sets(near, _held_sets(docs, described, near, whole=True)).mapInArrow(_compare, "a long, b long"), "jaccard")
 
     x, y = members.where("node = hub").alias("x"), members.where("node != hub").alias("y")
     links = verified(x.join(y, F.expr(f"x.hub = y.hub and {_may_link()}")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
@@ -441,7 +475,7 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     many = apart.where("not few").select(F.col("hub").alias("a"), F.col("node").alias("b"), "component")
     rest = _in_pairs(apart.where("few"))
     if not many.isEmpty():
-        rest = rest.unionByName(_through_hubs(many, _held_sets(docs, described, many), levels))
+        rest = rest.unionByName(_through_hubs(many, _held_sets(docs, described, many, whole=True), levels))
     return _classed(described, components(links.unionByName(verified(rest)))).withColumnRenamed("id", id_col)
 
 
@@ -457,18 +491,18 @@ def _classed(described: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
-def _held_sets(docs: DataFrame, described: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Shingles of the sets in the given pairs, from one document for each."""
+def _held_sets(docs: DataFrame, described: DataFrame, pairs: DataFrame, whole: bool) -> DataFrame:
+    """Shingles of the sets in the given pairs, or their wide sketches, from one document for each."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     wanted = described.join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
     wanted = stored(wanted.select("id").distinct(), "jaccard")
     texts = docs.join(small_or_shuffled(wanted, 16), "id").select("text")
-    return stored(texts.mapInArrow(_hold, "node long, shingles binary"), "jaccard")
+    return stored(texts.mapInArrow(_hold(whole), "node long, size long, shingles binary"), "jaccard")
 
 
 def _with_sets(pairs: DataFrame, held: DataFrame) -> DataFrame:
     for key, side in (("b", "y"), ("a", "x")):
-        pairs = pairs.join(held.select(F.col("node").alias(key), F.col("shingles").alias(side)), key)
+        pairs = pairs.join(held.select(F.col("node").alias(key), F.col("shingles").alias(side), F.col("size").alias(f"{side}_size")), key)
     return pairs
 
 

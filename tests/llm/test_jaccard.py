@@ -88,7 +88,10 @@ def test_sketches_differ_in_no_more_bits_than_sets():
     ends = np.cumsum([0, *map(len, sets)])
     made = [np.array(x, np.int64).view(np.uint8) for x in jaccard.sketches(np.concatenate(sets), ends).to_pylist()]
     for (a, x), (b, y) in combinations(zip(sets, made), 2):
-        assert np.unpackbits(x ^ y).sum() <= len(np.setxor1d(a, b))
+        differ = len(np.setxor1d(a, b))
+        assert np.unpackbits(x ^ y).sum() <= differ
+        least = jaccard.least_difference(jaccard.wide_sketch(a), jaccard.wide_sketch(b))
+        assert least <= differ and (least > 0) == (differ > 0)
 
 
 def test_empty_table(spark):
