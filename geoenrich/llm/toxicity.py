@@ -28,6 +28,7 @@ FLOOR = 0.05
 MARGIN = 3.0
 # Letters that a bucket needs to hold together; also the first event of a word.
 HEAD = 3
+# Longer words are read in parts of so many bytes, as are runs of scripts without spaces.
 LONGEST = 24
 # At most so many held-back rows fit the curve.
 CURVE_ROWS = 20_000
@@ -51,7 +52,7 @@ def _head(words: pa.LargeBinaryArray) -> np.ndarray:
 
 
 def _cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.LargeBinaryArray]:
-    return distinct_words(texts, ALNUM_FOLDED)
+    return distinct_words(texts, ALNUM_FOLDED, LONGEST)
 
 
 def word_evidence(balance: float):
@@ -117,7 +118,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """Rows (id, ``score``), one per input row: near 1 for texts like those labelled 1.
 
     ``labels`` has the rows to learn from; a quarter of them fits the curve and the others
-    the models, all of them over whole texts.  Null labels, and labels without a document,
+    the models, all of them over whole texts and every letter of a word.  Null labels, and labels without a document,
     are ignored.  Null, empty and wordless texts score like texts without any evidence.
     Without learning rows of both classes every score is the share of label 1, or 0.  Other
     columns are ignored.

@@ -98,8 +98,15 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def words_of(column: pa.Array, kind: WordClass) -> Words:
-    """All words of all texts of a column."""
+def _parts(starts: np.ndarray, ends: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spans cut into consecutive parts of at most ``longest`` bytes."""
+    count = -(-(ends - starts) // longest)
+    starts = np.repeat(starts - longest * (np.cumsum(count) - count), count) + longest * np.arange(count.sum())
+    return starts, np.minimum(starts + longest, np.repeat(ends, count))
+
+
+def words_of(column: pa.Array, kind: WordClass, longest: int | None = None) -> Words:
+    """All words of all texts of a column; those of over ``longest`` bytes in parts, each a word."""
     data, offsets = text_buffers(column)
     inside = np.zeros(len(data) + 1, bool)
     np.take(kind.inside, data, out=inside[:-1])
@@ -111,6 +118,8 @@ def words_of(column: pa.Array, kind: WordClass) -> Words:
     stops = inside[:-1] & ~inside[1:]
     stops[cut[1:] - 1] = inside[cut[1:] - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    if longest:
+        starts, ends = _parts(starts, ends, longest)
     hashes = _hash_spans(data, starts, ends, kind.values)
     return Words(data, hashes, starts, ends, np.searchsorted(starts, offsets))
 
@@ -180,9 +189,12 @@ def hash_texts(column: pa.Array) -> np.ndarray:
     return _hash_spans(data, offsets[:-1], offsets[1:], _VALUES)
 
 
-def distinct_words(texts: pa.Array, kind: WordClass) -> tuple[np.ndarray, np.ndarray, pa.LargeBinaryArray]:
-    """Which distinct word each word is, how many words each text has, and the distinct words' bytes."""
-    words = words_of(texts, kind)
+def distinct_words(texts: pa.Array, kind: WordClass, longest: int | None = None) -> tuple[np.ndarray, np.ndarray, pa.LargeBinaryArray]:
+    """Which distinct word each word is, how many words each text has, and the distinct words' bytes.
+
+    Words of over ``longest`` bytes count as several words, one for each part of that length.
+    """
+    words = words_of(texts, kind, longest)
     _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
     starts, sizes = words.starts[first], (words.ends - words.starts)[first]
     ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)

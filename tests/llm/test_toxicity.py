@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from geoenrich.llm.toxicity import toxicity_scores
+from geoenrich.llm.words import SPACED, distinct_words
 
 
 def made_up(n=900, seed=4):
@@ -37,3 +41,22 @@ def test_without_labels_or_documents(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r.score for r in toxicity_scores(docs, none).collect()] == [0.0, 0.0]
     assert toxicity_scores(docs.limit(0), none).collect() == []
+
+
+def test_letters_late_in_a_word_count(spark):
+    """Made-up words that differ only after their 30th letter, one kind for each label."""
+    ends = {0: "calm", 1: "zork"}
+    texts = [(i, f"some words {'x' * 30}{ends[i % 2]} and more") for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity_scores(docs, labels).collect()}
+    assert all((scores[i] >= 0.7) == (i % 2 == 1) for i in range(300, 400))
+
+
+def test_long_words_are_cut_into_parts():
+    texts = [None, "", "abcdefgh ab", "abcd", "日本語日本語 x", "abcde" * 200]
+    which, counts, held = distinct_words(pa.array(texts), SPACED, 4)
+    want = [[w[i : i + 4] for w in (t or "").encode().split() for i in range(0, len(w), 4)] for t in texts]
+    assert counts.tolist() == [len(w) for w in want]
+    assert [held[int(i)].as_py() for i in which] == sum(want, [])
+    assert len(held) == len(np.unique(which))
