@@ -9,6 +9,7 @@ are packed anew, until one partition is left.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from geoenrich.llm.blocks import stored
 from geoenrich.llm.words import slices
@@ -33,13 +35,34 @@ LOOSE = 4
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str):
-    from tokenizers import Tokenizer
-
+def _encoder(definition: str) -> tuple[Tokenizer, np.ndarray]:
+    """The tokenizer, and which ids end a word; none if it doesn't mark them."""
     made = Tokenizer.from_str(definition)
     made.no_truncation()
     made.no_padding()
-    return made
+    vocabulary = made.get_vocab(with_added_tokens=True)
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+    if suffix:
+        ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+    return made, ends
+
+
+def _encode(definition: str, words: list[str]) -> Iterator[bytes]:
+    """Token ids of each word.
+
+    Words of letters alone are encoded as one text, which takes two thirds of the time.  If as many
+    tokens in it end a word as there are words, they tell where each word's ids end.
+    """
+    made, ends = _encoder(definition)
+    if all(map(str.isalpha, words)):
+        ids = np.array(made.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        stops = np.flatnonzero(ends[ids]) + 1
+        if len(stops) == len(words):
+            data, stops = ids.tobytes(), (stops * 4).tolist()
+            return (data[low:high] for low, high in zip([0, *stops], stops))
+    found = (x.ids for x in made.encode_batch_fast(words, add_special_tokens=False))
+    return (pack(f"<{len(ids)}I", *ids) for ids in found)
 
 
 def _runs(text: str | None) -> list[bytes]:
@@ -59,23 +82,22 @@ def _pieces(definition: str, length: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, known = _encoder(definition).encode_batch_fast, {}
+        known: dict[bytes, bytes] = {}
         end, serial = np.array([END], "<u4").tobytes(), count(TaskContext.get().partitionId() << 33)
         for batch in batches:
             for part in slices(batch, "text", 2 << 20):
                 texts = [_runs(x.as_py()) for x in part.column("text")]
                 if len(known) > REMEMBERED:
                     known = {}
-                new = {w for words in texts for w in words if w not in known}
+                new = set().union(*texts).difference(known)
                 # A comma or stop after a letter is a token of its own.
                 ended = [w for w in new if w[-1:] in STOPS and w[-2:-1].isalpha()]
                 some = new.difference(ended).union(w[:-1] for w in ended).union(w[-1:] for w in ended)
-                some = [w for w in some if w not in known]
-                for low in range(0, len(some), 4096):
-                    found = encode([w.decode() for w in some[low : low + 4096]], add_special_tokens=False)
-                    for w, x in zip(some[low : low + 4096], found):
-                        ids = x.ids
-                        known[w] = pack(f"<{len(ids)}I", *ids)
+                some = [w.decode() for w in some.difference(known)]
+                for group in ([w for w in some if w.isalpha()], [w for w in some if not w.isalpha()]):
+                    for low in range(0, len(group), 4096):
+                        some = group[low : low + 4096]
+                        known.update(zip(map(str.encode, some), _encode(definition, some)))
                 for w in ended:
                     known[w] = known[w[:-1]] + known[w[-1:]]
                 rows = []

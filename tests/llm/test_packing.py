@@ -11,7 +11,7 @@ from geoenrich.llm import packing
 from geoenrich.llm.packing import best_fit, least_sequences, pack_documents, place_pieces
 
 # Made-up texts with special strings, odd white space and long words.
-TEXTS = [None, "", "  ", "Hello  World's <|endoftext|>end", "a\x1cb \x85 c\xa0d　e", "É é Ｅ İstanbul ΟΔΟΣ", "x" * 30_000, "one two " * 5000, "same", "same"]
+TEXTS = [None, "", "  ", "Hello  World's <|endoftext|>end", "a\x1cb \x85 c\xa0d　e", "É é Ｅ İstanbul ΟΔΟΣ", "क़लम ǅ ª ﬁn e\u0301te don't ʼs", "x" * 30_000, "one two " * 5000, "same", "same"]
 
 
 def check(rows, texts, path, length):
