@@ -84,13 +84,14 @@ class _Inflated:
         del self.held[:size]
         return out
 
-    def headers(self) -> tuple[str, dict[str, str]]:
+    def headers(self) -> tuple[str, dict[str, str], int]:
+        """First line, fields by lower-case name, and how many bytes they took."""
         seen = 0
         while (end := self.held.find(b"\r\n\r\n", max(0, seen - 3))) < 0:
             seen = len(self.held)
             self._more()
         first, *lines = self.take(end + 4)[:-4].decode().split("\r\n")
-        return first, {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
+        return first, {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}, end + 4
 
     def end(self) -> None:
         if self.take(4) != b"\r\n\r\n":
@@ -102,15 +103,21 @@ class _Inflated:
 
 
 def read_records(file: BinaryIO) -> Iterator[dict]:
-    """Records of an archive, in order; raises DamagedArchive where one can't be trusted."""
+    """Responses and revisits of an archive, in order; raises DamagedArchive where one can't be trusted.
+
+    Records of other types, such as requests, are passed over.
+    """
     inflated = _Inflated(file)
     while inflated.begin():
-        version, headers = inflated.headers()
+        version, headers, _ = inflated.headers()
         if not version.startswith("WARC/"):
             raise DamagedArchive("no record begins here")
         kind, left = headers["warc-type"], int(headers["content-length"])
-        before = inflated.headers()
-        http = len(before[0]) + 2 + sum(len(k) + 2 + len(v) + 2 for k, v in before[1].items()) + 2
+        if kind not in ("response", "revisit"):
+            inflated.take(left)
+            inflated.end()
+            continue
+        _, fields, http = inflated.headers()
         payload = inflated.take(left - http) if kind == "response" else None
         inflated.end()
         digest = headers["warc-payload-digest"].removeprefix("sha256:")
@@ -121,7 +128,7 @@ def read_records(file: BinaryIO) -> Iterator[dict]:
             "record_type": kind,
             "url": headers.get("warc-target-uri"),
             "refers_to": _page(headers["warc-refers-to"]) if kind == "revisit" else None,
-            "payload_bytes": int(before[1]["content-length"]),
+            "payload_bytes": int(fields["content-length"]),
             "payload_digest": digest,
             "payload": payload,
         }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 
@@ -51,3 +52,13 @@ def test_damage_is_noticed():
     for bad in (good[:-9], good + good[:40], made(b"abc", "0" * 64), good[:60] + b"\0\0\0" + good[63:], b"not an archive"):
         with pytest.raises(DamagedArchive):
             list(read_records(io.BytesIO(bad)))
+
+
+def test_other_records_and_header_forms():
+    """A made-up archive with a request, a repeated field, and fields without a space after the colon."""
+    http = b"HTTP/1.1 200 OK\r\nSet-Cookie: a\r\nSet-Cookie: b\r\nContent-Length:3\r\n\r\n"
+    digest = hashlib.sha256(b"abc").hexdigest()
+    head = f"WARC/1.1\r\nWARC-Type:response\r\nWARC-Record-ID: <urn:x-page:7>\r\nWARC-Payload-Digest: sha256:{digest}\r\nContent-Length: {len(http) + 3}\r\n\r\n"
+    request = b"WARC/1.1\r\nWARC-Type: request\r\nContent-Length: 5\r\n\r\nGET /\r\n\r\n"
+    archive = gzip.compress(request) + gzip.compress(head.encode() + http + b"abc\r\n\r\n")
+    assert [(x["page_id"], x["payload"]) for x in read_records(io.BytesIO(archive))] == [(7, b"abc")]
