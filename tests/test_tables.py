@@ -8,14 +8,19 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from geoenrich.plans import decode, matching, messages, reports
+from geoenrich.plans import common, decode, matching, messages, reports
 
 from . import bruteforce as B
+from .helpers import BASE_TS
 
 
 def rows_of(folder, table):
@@ -158,3 +163,14 @@ def test_late_messages(spark, folder, weather):
     for part, (n, late, worst) in want.items():
         assert got[part][:2] == (n, late)
         assert got[part][2] == pytest.approx(worst, abs=1e-6)
+
+
+def test_no_task_decodes_much_of_a_topic(spark, table_dir, monkeypatch):
+    # Made-up payloads that don't compress, in 60 row groups of 100 rows.
+    rng = random.Random(3)
+    rows = [{"kpartition": 0, "koffset": i, "kts": BASE_TS, "msg_key": None, "payload": rng.randbytes(500).hex()} for i in range(6000)]
+    pq.write_table(pa.Table.from_pylist(rows), os.path.join(table_dir, "weather_feed.parquet"), row_group_size=100)
+    monkeypatch.setattr(common, "TOPIC_SPLIT_BYTES", 100_000)
+    per_task = common.weather_feed(spark, table_dir).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 6000
+    assert max(r["count"] for r in per_task) <= 300
