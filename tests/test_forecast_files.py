@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from geoenrich.plans import matching
+from geoenrich.plans import jobs, matching
 from geoenrich.sources.topics import TOPIC_SCHEMA
 from tests.helpers import BASE_TS, hotel_payload, weather_payload
 
@@ -33,9 +33,24 @@ def stored_bytes(folder: str) -> int:
     return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
 
 
+@pytest.fixture
+def written_bytes(spark, monkeypatch, table_dir):
+    """Bytes that jobs have written to their run folders during the test."""
+    monkeypatch.setattr("geoenrich.session.run_dir", lambda _, job: f"{table_dir}/{job}-{len(os.listdir(table_dir))}")
+    return lambda: stored_bytes(table_dir)
+
+
 def test_envelopes_are_stored_in_few_bytes(spark, crowded, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("envelopes"))
     matching.forecast_envelope(spark, crowded).write.mode("overwrite").parquet(out)
     text = spark.read.parquet(out).agg(F.count("*"), F.sum(F.length("value"))).first()
     assert text[0] == MESSAGES * HOTELS
     assert stored_bytes(out) < text[1] / 50
+
+
+@pytest.mark.parametrize("job", [jobs.forecast_batch_job])
+def test_jobs_store_forecasts_in_few_bytes(spark, crowded, written_bytes, job):
+    rows = job(spark, crowded)
+    text = rows.agg(F.count("*"), F.sum(F.length(rows.columns[-1]))).first()
+    assert text[0] == (MESSAGES - 100 if job is jobs.forecast_resume_job else MESSAGES) * HOTELS
+    assert written_bytes() < text[1] / 50
