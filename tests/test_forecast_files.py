@@ -48,7 +48,7 @@ def test_envelopes_are_stored_in_few_bytes(spark, crowded, tmp_path_factory):
     assert stored_bytes(out) < text[1] / 50
 
 
-@pytest.mark.parametrize("job", [jobs.forecast_batch_job, jobs.forecast_resume_job])
+@pytest.mark.parametrize("job", [jobs.forecast_batch_job, jobs.forecast_resume_job, jobs.forecast_keyed_sink])
 def test_jobs_store_forecasts_in_few_bytes(spark, crowded, written_bytes, job):
     rows = job(spark, crowded)
     text = rows.agg(F.count("*"), F.sum(F.length(rows.columns[-1]))).first()
