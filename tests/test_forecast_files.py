@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from geoenrich.plans import jobs, matching
 from geoenrich.sources.topics import TOPIC_SCHEMA
+from geoenrich.streaming import jobs as streams
 from tests.helpers import BASE_TS, hotel_payload, weather_payload
 
 # Messages and hotels are made up for the tests.
 MESSAGES, HOTELS = 300, 200
+# The text of a forecast is longer than this.
+TEXT_BYTES = 300
 PLACES = [(48.8702, 2.3021, "u09w"), (40.7128, -74.006, "dr5r"), (35.6895, 139.6917, "xn77")]
 
 
@@ -54,3 +57,9 @@ def test_jobs_store_forecasts_in_few_bytes(spark, crowded, written_bytes, job):
     text = rows.agg(F.count("*"), F.sum(F.length(rows.columns[-1]))).first()
     assert text[0] == (MESSAGES - 100 if job is jobs.forecast_resume_job else MESSAGES) * HOTELS
     assert written_bytes() < text[1] / 50
+
+
+@pytest.mark.parametrize("job", [streams.forecast_stream_job])
+def test_streams_store_forecasts_in_few_bytes(spark, crowded, written_bytes, job):
+    job(spark, crowded)
+    assert written_bytes() < MESSAGES * HOTELS * TEXT_BYTES / 50
