@@ -59,7 +59,7 @@ def test_jobs_store_forecasts_in_few_bytes(spark, crowded, written_bytes, job):
     assert written_bytes() < text[1] / 50
 
 
-@pytest.mark.parametrize("job", [streams.forecast_stream_job, streams.stream_reject_quarantine])
+@pytest.mark.parametrize("job", [streams.forecast_stream_job, streams.stream_snapshot_refresh, streams.stream_reject_quarantine])
 def test_streams_store_forecasts_in_few_bytes(spark, crowded, written_bytes, job):
     job(spark, crowded)
     assert written_bytes() < MESSAGES * HOTELS * TEXT_BYTES / 50
