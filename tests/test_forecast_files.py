@@ -63,3 +63,9 @@ def test_jobs_store_forecasts_in_few_bytes(spark, crowded, written_bytes, job):
 def test_streams_store_forecasts_in_few_bytes(spark, crowded, written_bytes, job):
     job(spark, crowded)
     assert written_bytes() < MESSAGES * HOTELS * TEXT_BYTES / 50
+
+
+def test_date_folders_take_few_bytes(spark, crowded, written_bytes):
+    dates = jobs.forecast_daily_export(spark, crowded).collect()
+    assert {(r.forecast_rows, r.messages, r.hotels) for r in dates} == {(MESSAGES * HOTELS // 5, MESSAGES // 5, HOTELS * 3)}
+    assert written_bytes() < MESSAGES * HOTELS * TEXT_BYTES / 50
