@@ -69,3 +69,8 @@ def test_date_folders_take_few_bytes(spark, crowded, written_bytes):
     dates = jobs.forecast_daily_export(spark, crowded).collect()
     assert {(r.forecast_rows, r.messages, r.hotels) for r in dates} == {(MESSAGES * HOTELS // 5, MESSAGES // 5, HOTELS * 3)}
     assert written_bytes() < MESSAGES * HOTELS * TEXT_BYTES / 50
+
+
+def test_merged_table_takes_few_bytes(spark, crowded, written_bytes):
+    assert jobs.forecast_idempotent_merge(spark, crowded).count() == MESSAGES * HOTELS
+    assert written_bytes() < MESSAGES * HOTELS * TEXT_BYTES / 50
