@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from geoenrich.plans import jobs, matching
+from geoenrich.plans import compaction, jobs, matching
 from geoenrich.sources.topics import TOPIC_SCHEMA
 from geoenrich.streaming import jobs as streams
 from tests.helpers import BASE_TS, hotel_payload, weather_payload
@@ -74,3 +74,9 @@ def test_date_folders_take_few_bytes(spark, crowded, written_bytes):
 def test_merged_table_takes_few_bytes(spark, crowded, written_bytes):
     assert jobs.forecast_idempotent_merge(spark, crowded).count() == MESSAGES * HOTELS
     assert written_bytes() < MESSAGES * HOTELS * TEXT_BYTES / 50
+
+
+def test_compacted_forecasts_take_few_bytes(spark, crowded, written_bytes):
+    sizes = {r.store: (r["keys"], r.records) for r in compaction.hotel_snapshot_compaction(spark, crowded).collect() if r.store == "forecasts"}
+    assert sizes == {"forecasts": (MESSAGES, MESSAGES * HOTELS)}
+    assert written_bytes() < MESSAGES * HOTELS * TEXT_BYTES / 20
