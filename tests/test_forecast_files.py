@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tests.helpers import BASE_TS, hotel_payload, weather_payload
 
 # Messages and hotels are made up for the tests.
 MESSAGES, HOTELS = 300, 200
+CITY_MESSAGES, CITY_HOTELS = 60, 5000
 # The text of a forecast is longer than this.
 TEXT_BYTES = 300
 PLACES = [(48.8702, 2.3021, "u09w"), (40.7128, -74.006, "dr5r"), (35.6895, 139.6917, "xn77")]
@@ -80,3 +82,30 @@ def test_compacted_forecasts_take_few_bytes(spark, crowded, written_bytes):
     sizes = {r.store: (r["keys"], r.records) for r in compaction.hotel_snapshot_compaction(spark, crowded).collect() if r.store == "forecasts"}
     assert sizes == {"forecasts": (MESSAGES, MESSAGES * HOTELS)}
     assert written_bytes() < MESSAGES * HOTELS * TEXT_BYTES / 20
+
+
+@pytest.fixture(scope="module")
+def city(spark, tmp_path_factory):
+    """Messages from one place with more hotels than a Parquet page can hold the text of several times."""
+    folder = str(tmp_path_factory.mktemp("city"))
+    hotels = [hotel_payload(str(i * 7919), "u09w", Name=sha256(b"%d" % i).hexdigest(), Address=sha256(b"-%d" % i).hexdigest() * 4) for i in range(CITY_HOTELS)]
+    weather = [weather_payload(48.8702, 2.3021, avg_tmpr_c=i / 7) for i in range(CITY_MESSAGES)] + ["[1]", "[1]"]
+    for name, payloads in (("weather_feed", weather), ("hotel_feed", hotels)):
+        rows = [(0, i, BASE_TS, "k", p) for i, p in enumerate(payloads)]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    spark.createDataFrame([("other", "weather_readings", 0, 100, BASE_TS)], "group_id string, topic string, kpartition int, committed_offset long, commit_ts timestamp").write.parquet(f"{folder}/group_offsets.parquet")
+    return folder
+
+
+def forecast_bytes_a_row(spark, city, table_dir, job) -> float:
+    job(spark, city)
+    folders = [d for d, names, _ in os.walk(table_dir) if os.path.basename(d) == "forecasts" and "checkpoints" not in d]
+    assert len(folders) == 1
+    held = spark.read.option("recursiveFileLookup", "true").parquet(folders[0]).where("value is not null")
+    assert held.count() == CITY_MESSAGES * CITY_HOTELS
+    return stored_bytes(folders[0]) / (CITY_MESSAGES * CITY_HOTELS)
+
+
+@pytest.mark.parametrize("job", [jobs.forecast_batch_job])
+def test_forecasts_of_a_large_city_take_few_bytes(spark, city, written_bytes, table_dir, job):
+    assert forecast_bytes_a_row(spark, city, table_dir, job) < 10
