@@ -106,6 +106,6 @@ def forecast_bytes_a_row(spark, city, table_dir, job) -> float:
     return stored_bytes(folders[0]) / (CITY_MESSAGES * CITY_HOTELS)
 
 
-@pytest.mark.parametrize("job", [jobs.forecast_batch_job, jobs.forecast_resume_job, streams.stream_reject_quarantine])
+@pytest.mark.parametrize("job", [jobs.forecast_batch_job, jobs.forecast_resume_job, streams.stream_reject_quarantine, streams.stream_snapshot_refresh])
 def test_forecasts_of_a_large_city_take_few_bytes(spark, city, written_bytes, table_dir, job):
     assert forecast_bytes_a_row(spark, city, table_dir, job) < 10
